@@ -23,16 +23,34 @@ def apply_settings(spark: SparkSession) -> SparkSession:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (set by the cluster, or by tests)."""
+    """The shared folder for run outputs.
+
+    ``spark.checkpoint.dir`` when the cluster (or a test) names one, else a folder under the session's
+    warehouse directory, which is also a location every executor can reach.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = root.get() if root.isDefined() else None
+        checkpoint = spark.sparkContext._jsc.sc().getCheckpointDir()
+        root = checkpoint.get() if checkpoint.isDefined() else None
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder all executors share")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_leadsmith_work"
     return root.rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh, never reused folder under the shared work root for one run's outputs."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stream_source(spark: SparkSession, path: str) -> tuple[str, dict]:
+    """``(folder, options)`` to stream a table that may be a folder of files or one file.
+
+    A file stream needs a folder; a table stored as a single file is streamed from its folder with
+    a file-name filter.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return str(hpath.getParent().toString()), {"pathGlobFilter": hpath.getName()}
+    return path, {}
