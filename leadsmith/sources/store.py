@@ -48,6 +48,12 @@ def publish_leads(leads: DataFrame, root: str) -> None:
      .partitionBy(*UNIT).options(**CSV_WRITE).csv(root))
 
 
+def ensure_store(spark: SparkSession, root: str) -> None:
+    """Create an empty store at ``root`` (a no-op when it exists), so readers never miss the folder."""
+    empty = spark.createDataFrame([], STORE_SCHEMA)
+    empty.write.mode("append").partitionBy(*UNIT).options(**CSV_WRITE).csv(root)
+
+
 def read_store(spark: SparkSession, root: str) -> DataFrame:
     """Published lead rows (CSV records, quoted newlines included), with ``dept`` and ``sector_slug``."""
     df = spark.read.schema(STORE_SCHEMA).options(**CSV_READ).csv(root)

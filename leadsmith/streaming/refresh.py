@@ -45,12 +45,13 @@ def refresh_leads(spark: SparkSession, root: str, arrivals_path: str, run_folder
     """Run the refresh stream until every arrival so far is handled; returns the store root."""
     store_root, ledger_path = f"{run_folder}/store", f"{run_folder}/ledger"
     spark.createDataFrame([], ledger.LEDGER_SCHEMA).write.mode("append").parquet(ledger_path)
+    store.ensure_store(spark, store_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         c = B.Captures.from_folder(spark, root, ledger_paths=[ledger_path])
         arrived = batch.select("dept", slugify("sector").alias("sector_slug")).distinct()
         todo = B.pending(c, retry_failed).join(arrived, UNIT, "left_semi")
-        todo_path = f"{run_folder}/batches/{batch_id}/units"
+        todo_path = f"{run_folder}/batches/{batch_id}/arrived_units"
         todo.write.mode("overwrite").parquet(todo_path)
         todo = spark.read.parquet(todo_path)
         if todo.limit(1).count() == 0:
