@@ -419,20 +419,18 @@ def read_published(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_leads(spark: SparkSession, root: str) -> DataFrame:
-    """Publish every built unit, then republish some units plus one unit with no kept rows.
+    """Publish every built unit, then publish again: all units' rows a second time plus one unit
+    whose rows were all rejected.
 
-    The second publish carries, for every other unit (by unit order), the same rows again, and one
-    unit whose rows were all rejected (so it writes nothing).  The store must then hold each unit
-    once, with the first publish's untouched units unchanged.
+    The second publish must replace each republished unit (not add to it) and write nothing for the
+    unit without kept rows, whose earlier output (if any) stays.  Returns the store's row count per unit.
     """
     result, run = _build(spark, root, label="publish")
     root_store = f"{run}/store"
     kept = result.leads
-    units = positions(kept.select(*UNIT).distinct().withColumn("_all", F.lit(0)), ["_all"], UNIT, name="_u")
-    again = kept.join(units.filter(F.col("_u") % 2 == 1).select(*UNIT), UNIT, "left_semi")
     empty_unit = result.outcomes.filter(F.col("kept_rows") == 0).select(*UNIT)
     nothing = cleaning.kept(result.cleaned).join(empty_unit, UNIT, "left_semi")
-    store.publish_leads(again.unionByName(nothing.select(*again.columns)), root_store)
+    store.publish_leads(kept.unionByName(nothing.select(*kept.columns)), root_store)
     pub = store.read_store(spark, root_store)
     return pub.groupBy(*UNIT).agg(F.count(F.lit(1)).alias("published_rows"))
 
