@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from leadsmith.operators import cleaning, ledger, legal, listings, officers
 from leadsmith.profile import DEFAULT_PROFILE, LEAD_FIELDS, RAW_FIELDS, SiteProfile
+from leadsmith.session import write_through
 from leadsmith.sources import lists, pages, store
 
 UNIT = ["dept", "sector_slug"]
@@ -92,14 +93,16 @@ def listing_stage(listing_pages: DataFrame, profile: SiteProfile = DEFAULT_PROFI
     """Parse, choose the latest capture per page and walk each unit's page chain.
 
     With ``units`` only those units' pages are scanned and parsed (a semi join against a counted,
-    broadcast unit list, placed before the parser so no other page is parsed).
+    broadcast unit list, placed before the parser so no other page is parsed).  The latest captures
+    and the per-unit chain are written once to the shared work folder: the chain, the reachable
+    pages and the unit gate all read them, so each page is parsed exactly once.
     """
     src = listing_pages
     if units is not None:
         src = src.join(broadcast_if_small(units.select(*UNIT).distinct()), UNIT, "left_semi")
     parsed = listings.parse_listings(src, profile)
-    latest = listings.latest_listing_pages(parsed)
-    chain = listings.unit_chain(latest, profile.blocked_streak)
+    latest = write_through(listings.latest_listing_pages(parsed), "latest-pages")
+    chain = write_through(listings.unit_chain(latest, profile.blocked_streak), "unit-chain")
     reach = listings.reachable(latest, chain)
     return ListingStage(parsed, latest, chain, reach)
 
@@ -189,15 +192,11 @@ def build_leads(spark: SparkSession, c: Captures, store_root: str, run_folder: s
     into its own partition (only that unit is replaced), writes nothing for a unit without kept
     rows, and appends one ledger outcome per processed unit.  A unit's bad pages end that unit only.
     """
-    units_path, latest_path = f"{run_folder}/units", f"{run_folder}/latest_pages"
+    units_path = f"{run_folder}/units"
     units = pending(c, retry_failed) if units is None else units
     units.write.mode("overwrite").parquet(units_path)
     units = spark.read.parquet(units_path)
-    src = c.listing.join(broadcast_if_small(units.select(*UNIT)), UNIT, "left_semi")
-    listings.latest_listing_pages(listings.parse_listings(src, profile)).write.mode("overwrite").parquet(latest_path)
-    latest = spark.read.parquet(latest_path)
-    chain = listings.unit_chain(latest, profile.blocked_streak)
-    stage = ListingStage(None, latest, chain, listings.reachable(latest, chain))
+    stage = listing_stage(c.listing, profile, units)
     cleaned_path = f"{run_folder}/cleaned"
     raw = scrape_listings(c, profile, retry_failed, stage)
     cleaning.clean_leads(enrich(raw, c, profile), profile).write.mode("overwrite").parquet(cleaned_path)

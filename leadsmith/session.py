@@ -42,6 +42,19 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def write_through(df, label: str):
+    """Write ``df`` once to a fresh folder under the shared work root and return the written table.
+
+    Cuts the lineage where several later steps read the same costly result (parsed pages): they
+    read the written files instead of recomputing it, and a lost executor does not send the recovery
+    back to the page parse.
+    """
+    spark = df.sparkSession
+    path = new_run_folder(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def stream_source(spark: SparkSession, path: str) -> tuple[str, dict]:
     """``(folder, options)`` to stream a table that may be a folder of files or one file.
 
