@@ -23,7 +23,10 @@ FILE_KEY = ["file_id", "row_no"]
 
 def _write_french(rows: DataFrame, path: str, fields) -> None:
     header = dict((c, h) for h, c in LEAD_HEADERS)
-    ordered = rows.repartition("file_id").sortWithinPartitions("file_id", "row_no")
+    # Range slices on (file_id, row_no): a large file is written by several tasks, and its part
+    # files read in name order keep record order.
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = rows.repartitionByRange(slices, "file_id", "row_no").sortWithinPartitions("file_id", "row_no")
     out = ordered.select("file_id", *[F.coalesce(F.col(c), F.lit("")).alias(header[c]) for c in fields])
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_id")
      .options(**CSV_WRITE).csv(path))
