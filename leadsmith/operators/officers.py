@@ -15,8 +15,14 @@ TEXT_NAME = rf"(?U)\b([{NAME_UPPER}]{{2,}}\s+[{NAME_UPPER}{NAME_LOWER}]{{2,}})\b
 
 
 def resolve_company_url(search_pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Per search capture: the landing URL when it is a company page, else the first company link."""
-    p = parse_search_pages(search_pages.select("lookup_key", "final_url", "fetched_at", "html"))
+    """Per search capture: the landing URL when it is a company page, else the first company link.
+
+    A capture that landed on a company page needs no parse: its html is not handed to the parser.
+    """
+    landed = F.col("final_url").contains("/entreprise/")
+    src = search_pages.select("lookup_key", "final_url", "fetched_at",
+                              F.when(~landed, F.col("html")).alias("html"))
+    p = parse_search_pages(src)
     href = F.col("company_href")
     url = (F.when(F.col("final_url").contains("/entreprise/"), F.col("final_url"))
            .when(href.startswith("/"), F.concat(F.lit(profile.registry_base), href))
@@ -103,21 +109,30 @@ def derive_lookup_keys(legal: DataFrame, profile: SiteProfile = DEFAULT_PROFILE)
         .otherwise(F.lit("")))
 
 
-def lookup_officers(search_pages: DataFrame, company_pages: DataFrame,
-                    profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Per lookup key: the company URL of its latest search capture and that page's officer list.
+def latest_company_urls(search_pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Per lookup key: the company URL of its latest search capture (partially aggregated ``max_by``)."""
+    resolved = resolve_company_url(search_pages, profile)
+    return resolved.groupBy("lookup_key").agg(F.max_by("company_url", "fetched_at").alias("company_url"))
+
 
-    Company pages are unique per url; the latest search capture per key is chosen by a partially
-    aggregated ``max_by``.  Both sides are one row per key before the join, so the join cannot fan out.
+def attach_officers(company_urls: DataFrame, company_pages: DataFrame) -> DataFrame:
+    """Add to each ``(lookup_key, company_url)`` the merged officer list of the page with that url.
+
+    Company pages are unique per url, so the join cannot fan out; keys without a url get a unique,
+    never-matching join key instead of piling up on the empty one.
     """
-    resolved = resolve_company_url(search_pages, profile)
-    latest = resolved.groupBy("lookup_key").agg(F.max_by("company_url", "fetched_at").alias("company_url"))
     officers = extract_officers(company_pages).select(F.col("url").alias("_k"), F.col("officer_text").alias("officer"))
-    keyed = latest.withColumn("_k", join_key(F.col("company_url"), F.col("lookup_key")))
+    keyed = company_urls.withColumn("_k", join_key(F.col("company_url"), F.col("lookup_key")))
     return keyed.join(officers, "_k", "left").select(
         "lookup_key", "company_url", F.coalesce("officer", F.lit("")).alias("officer"))
 
 
+def lookup_officers(search_pages: DataFrame, company_pages: DataFrame,
+                    profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Per lookup key: the company URL of its latest search capture and that page's officer list."""
+    return attach_officers(latest_company_urls(search_pages, profile), company_pages)
+
+
 def officer_enrichment(leads: DataFrame, lookups: DataFrame,
                        salt=("dept", "sector_slug", "page_no", "card_pos")) -> DataFrame:
     """Add ``lookup_key``, ``company_url`` and the joined ``officer`` list; row count unchanged."""

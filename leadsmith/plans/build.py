@@ -19,9 +19,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadsmith.functions import ustrip
 from leadsmith.operators import cleaning, ledger, legal, listings, officers
 from leadsmith.profile import DEFAULT_PROFILE, LEAD_FIELDS, RAW_FIELDS, SiteProfile
 from leadsmith.session import write_through
@@ -118,18 +119,52 @@ def scrape_listings(c: Captures, profile: SiteProfile = DEFAULT_PROFILE, retry_f
 # ---------------------------------------------------------------------------------------------
 # Enrichment and cleaning
 
-def legal_table(c: Captures) -> DataFrame:
-    return legal.latest_legal(legal.extract_legal_fields(c.detail))
+def pages_for_keys(pages: DataFrame, key: Column, keys: DataFrame, max_keys: int = 1_000_000) -> DataFrame:
+    """The pages whose ``key`` is among ``keys`` (column ``k``), chosen before any page is parsed.
 
+    The distinct key list is counted first.  Up to ``max_keys`` keys it is broadcast and the pages are
+    filtered where they are read, so pages no lead needs are never parsed (an incremental run over a
+    few units parses a few pages).  Beyond that bound every page is kept: parsing them all costs less
+    than shuffling page bodies to a semi join.
+    """
+    wanted = keys.select("k").filter(F.col("k").isNotNull() & (F.col("k") != "")).distinct()
+    if wanted.count() > max_keys:
+        return pages
+    return pages.join(F.broadcast(wanted), key == F.col("k"), "left_semi")
+
+
+def legal_table(c: Captures, leads: DataFrame | None = None) -> DataFrame:
+    """One row per stripped detail url with the legal fields of its latest capture.
+
+    With ``leads``, only the detail pages those leads link to are parsed.
+    """
+    detail = c.detail
+    if leads is not None:
+        detail = pages_for_keys(detail, ustrip(F.col("url")), leads.select(ustrip("detail_url").alias("k")))
+    return legal.latest_legal(legal.extract_legal_fields(detail))
 
-def officer_table(c: Captures, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    return officers.lookup_officers(c.search, c.company, profile)
+
+def officer_table(c: Captures, profile: SiteProfile = DEFAULT_PROFILE, keys: DataFrame | None = None) -> DataFrame:
+    """One row per lookup key: company url and merged officer list, written once to the work folder.
+
+    With ``keys`` (column ``k``), only those keys' search pages are parsed; company pages are always
+    limited to the urls the search pages lead to.
+    """
+    search = c.search if keys is None else pages_for_keys(c.search, F.col("lookup_key"), keys)
+    urls = write_through(officers.latest_company_urls(search, profile), "company-urls")
+    company = pages_for_keys(c.company, F.col("url"), urls.select(F.col("company_url").alias("k")))
+    return write_through(officers.attach_officers(urls, company), "officer-table")
 
 
 def enrich(raw: DataFrame, c: Captures, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Raw leads + seven legal fields + lookup key, company url and joined officer list."""
-    with_legal = legal.legal_enrichment(raw, legal_table(c))
-    return officers.officer_enrichment(with_legal, officer_table(c, profile))
+    """Raw leads + seven legal fields + lookup key, company url and joined officer list.
+
+    Only the detail, search and company pages these leads need are parsed (see ``pages_for_keys``);
+    the per-url and per-key lookup tables are written once, so each page is parsed once.
+    """
+    with_legal = legal.legal_enrichment(raw, write_through(legal_table(c, raw), "legal-table"))
+    keys = with_legal.select(officers.lookup_key(F.col("siren"), F.col("siret")).alias("k"))
+    return officers.officer_enrichment(with_legal, officer_table(c, profile, keys))
 
 
 def cleaned_leads(c: Captures, profile: SiteProfile = DEFAULT_PROFILE, retry_failed: bool = False,

@@ -313,7 +313,8 @@ def raw_listing_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 def legal_enrichment(spark: SparkSession, root: str) -> DataFrame:
     c = _captures(spark, root)
-    rows = legal.legal_enrichment(B.scrape_listings(c, P), B.legal_table(c))
+    raw = B.scrape_listings(c, P)
+    rows = legal.legal_enrichment(raw, B.legal_table(c, raw))
     return rows.select(*KEY, "detail_url", *[f for f in legal.LEGAL_FIELDS])
 
 
