@@ -297,7 +297,11 @@ def union_sectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_listing_roundtrip(spark: SparkSession, root: str) -> DataFrame:
-    """Raw rows written per unit as BOM-marked CSV, then read back with the lead-file rules."""
+    """Raw rows written per unit as BOM-marked CSV, then read back with the lead-file rules.
+
+    A unit may span several part files; ``row_no`` numbers its records in part-file name order, then
+    record order within each file.
+    """
     from leadsmith.sources.lead_files import read_lead_csv_files
 
     rows = B.scrape_listings(_captures(spark, root), P)
@@ -305,10 +309,12 @@ def raw_listing_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     store.write_raw_listings(rows, f"{run}/raw_csv")
     back = read_lead_csv_files(spark, f"{run}/raw_csv")
     unit = r"/dept=([^/]*)/sector_slug=([^/]*)/[^/]*$"
-    return back.select(
+    located = back.select(
         F.url_decode(F.regexp_extract("path", unit, 1)).alias("dept"),
         F.url_decode(F.regexp_extract("path", unit, 2)).alias("sector_slug"),
-        "row_no", "name", "phone", "detail_url")
+        "path", F.col("row_no").alias("row_in_file"), "name", "phone", "detail_url")
+    numbered = positions(located, UNIT, ["path", "row_in_file"], name="row_no")
+    return numbered.select(*UNIT, F.col("row_no").cast("int").alias("row_no"), "name", "phone", "detail_url")
 
 
 def legal_enrichment(spark: SparkSession, root: str) -> DataFrame:

@@ -90,14 +90,16 @@ def department_lookup(spark: SparkSession, root: str, dept: str) -> DataFrame:
 
 
 def write_raw_listings(rows: DataFrame, root: str) -> None:
-    """One headed UTF-8 CSV per unit with a byte-order mark and the eight French headers.
+    """Each unit's raw rows as headed UTF-8 CSV with a byte-order mark and the eight French headers.
 
-    A unit's file is replaced as a whole (dynamic partition overwrite).  One file per unit means each
-    unit is written by one task; the rows arrive sorted in page and card order.
+    A unit's output is replaced as a whole (dynamic partition overwrite).  Rows are range-partitioned
+    on ``(unit, page_no, card_pos)``, so a large unit is written by several tasks; each part file is
+    a complete headed CSV, and the unit's part files read in name order keep page and card order.
     """
     heads = [h for h, _ in LEAD_HEADERS[:8]]
     cols = [F.col(c).alias(("\ufeff" + h) if i == 0 else h) for i, (h, c) in enumerate(zip(heads, RAW_FIELDS))]
-    out = rows.repartition(*UNIT).sortWithinPartitions(*UNIT, "page_no", "card_pos") \
+    keys = UNIT + ["page_no", "card_pos"]
+    out = rows.repartitionByRange(_slices(rows.sparkSession), *keys).sortWithinPartitions(*keys) \
         .select(*cols, *UNIT)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*UNIT)
      .options(**CSV_WRITE).csv(root))

@@ -71,3 +71,24 @@ def test_build_publishes_kept_rows_once(spark, captures, data_dir, tmp_path):
     captured = again.listing.select(*UNIT).distinct()
     assert B.pending(again, False).join(captured, UNIT, "left_semi").count() == 0
 
+
+
+def test_raw_listing_csv_round_trip(spark, captures, tmp_path):
+    """Raw rows written per unit as BOM-marked CSV read back field for field, in page and card order."""
+    from leadsmith.operators.ranking import positions
+    from leadsmith.sources.lead_files import read_lead_csv_files
+
+    rows = B.scrape_listings(captures, retry_failed=True)
+    # Made-up awkward names: quotes, delimiters and a newline inside one field.
+    odd = rows.withColumn("name", F.when(F.col("card_pos") == 0, F.concat(F.lit('Le "Petit", Four;\n'), "name"))
+                          .otherwise(F.col("name")))
+    path = str(tmp_path / "raw")
+    store.write_raw_listings(odd, path)
+    back = read_lead_csv_files(spark, path)
+    unit = r"/dept=([^/]*)/sector_slug=([^/]*)/[^/]*$"
+    back = back.select(F.regexp_extract("path", unit, 1).alias("dept"), F.regexp_extract("path", unit, 2).alias("sector_slug"),
+                       "path", F.col("row_no").alias("r"), "name", "phone", "detail_url", "postcode")
+    got = positions(back, UNIT, ["path", "r"], name="n").select(*UNIT, "n", "name", "phone", "detail_url", "postcode")
+    want = positions(odd, UNIT, ["page_no", "card_pos"], name="n").select(*UNIT, "n", "name", "phone", "detail_url", "postcode")
+    assert want.count() > 0
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
