@@ -371,18 +371,12 @@ def cleaning_funnel(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.cleaning_funnel(B.cleaned_leads(_captures(spark, root), P))
 
 
-def preview_leads(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
-    """The first ``n`` kept leads of each unit, name/phone/officer cut to 35/12/25 characters.
+def preview_leads(spark: SparkSession, root: str) -> DataFrame:
+    """The first 5 kept leads of each unit, name/phone/officer cut to 35/12/25 characters."""
+    from leadsmith.operators.ranking import CLEANED_PREVIEW, preview
 
-    A top-k per unit: the window's rank filter is applied per map task before the shuffle.
-    """
-    from pyspark.sql import Window
-
-    kept = cleaning.kept(B.cleaned_leads(_captures(spark, root), P))
-    w = Window.partitionBy(*UNIT).orderBy("page_no", "card_pos")
-    top = kept.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
-    return top.select(*UNIT, F.col("rank").cast("int").alias("rank"), F.substring("name", 1, 35).alias("name"),
-                      F.substring("phone", 1, 12).alias("phone"), F.substring("officer", 1, 25).alias("officer"))
+    n, widths = CLEANED_PREVIEW
+    return preview(cleaning.kept(B.cleaned_leads(_captures(spark, root), P)), n, widths)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -146,3 +146,21 @@ def test_absolutize(spark):
                                      ("Jean  Dupont", True), ("SARL MELRET", False), ("Hugo", False)])
 def test_is_person_name(spark, name, ok):
     assert _apply(spark, [name], LF.is_person_name) == [ok]
+
+
+def test_preview_top_rows_and_widths(spark):
+    from leadsmith.operators.ranking import CLEANED_PREVIEW, ENRICHED_PREVIEW, preview
+
+    # Made-up lead rows: one unit with seven rows (a name longer than every width), one with two.
+    rows = [("75", "boulangerie", p, c, "N" * 50, "0493000000123", "Hugo Valtier " * 4)
+            for p in (2, 1) for c in (3, 0, 1, 2) if (p, c) != (2, 3)]
+    rows += [("06", "plombier", 1, 0, "Court", "", ""), ("06", "plombier", 1, 1, "Bref", "", "")]
+    df = spark.createDataFrame(rows, "dept string, sector_slug string, page_no int, card_pos int, "
+                                     "name string, phone string, officer string")
+    n, widths = CLEANED_PREVIEW
+    got = preview(df, n, widths).collect()
+    big = sorted((r["rank"], len(r["name"]), len(r["phone"]), len(r["officer"])) for r in got if r["dept"] == "75")
+    assert big == [(k, 35, 12, 25) for k in range(1, 6)]
+    assert sorted(r["name"] for r in got if r["dept"] == "06") == ["Bref", "Court"]
+    n, widths = ENRICHED_PREVIEW
+    assert sorted(r["rank"] for r in preview(df, n, widths).collect() if r["dept"] == "75") == [1, 2, 3]
