@@ -90,24 +90,41 @@ def _has_class(e, name):
 
 
 def _card(li, pos):
-    def first(pred):
-        return li.first(pred)
-
-    name_el = first(lambda e: e.tag == "h3" or "bi-denomination" in e.cls)
-    act = first(lambda e: "bi-activity-unit" in e.cls)
-    addr = first(lambda e: "bi-address" in e.cls)
-    link = first(lambda e: e.tag == "a" and "bi-denomination" in e.cls)
-    if link is None:
-        link = first(lambda e: e.tag == "a" and "/pros/" in e.get("href", ""))
-    arcep = first(lambda e: "num-arcep" in e.cls and any("bi-fantomas" in a.cls for a in e.ancestors()))
-    contact = first(lambda e: "number-contact" in e.cls)
-    tel = first(lambda e: e.tag == "a" and e.get("href", "").startswith("tel:"))
-    button = first(lambda e: e.tag == "button" and ("tel" in e.get("class", "") or "phone" in e.get("class", "")))
+    """Raw fields of one card from a single document-order walk of its subtree.
+
+    Each field takes the first element matching its selector, exactly as a separate search per
+    selector would, but the card is walked once.
+    """
+    name_el = act = addr = denom_link = pros_link = arcep = contact = tel = button = shown = None
+    for e in li.iter():
+        cls, tag = e.cls, e.tag
+        if name_el is None and (tag == "h3" or "bi-denomination" in cls):
+            name_el = e
+        if act is None and "bi-activity-unit" in cls:
+            act = e
+        if addr is None and "bi-address" in cls:
+            addr = e
+        if tag == "a":
+            href = e.get("href", "")
+            if denom_link is None and "bi-denomination" in cls:
+                denom_link = e
+            if pros_link is None and "/pros/" in href:
+                pros_link = e
+            if tel is None and href.startswith("tel:"):
+                tel = e
+        if arcep is None and "num-arcep" in cls and any("bi-fantomas" in a.cls for a in e.ancestors()):
+            arcep = e
+        if contact is None and "number-contact" in cls:
+            contact = e
+        raw_cls = e.get("class", "")
+        if button is None and tag == "button" and ("tel" in raw_cls or "phone" in raw_cls):
+            button = e
+        if shown is None and ("number-contact" in cls or "numero" in raw_cls):
+            shown = e
+    link = denom_link if denom_link is not None else pros_link
     revealed = None
-    if button is not None:
-        shown = first(lambda e: "number-contact" in e.cls or "numero" in e.get("class", ""))
-        if shown is not None:
-            revealed = shown.get("href") or shown.text()
+    if button is not None and shown is not None:
+        revealed = shown.get("href") or shown.text()
     return {
         "card_pos": pos,
         "card_id": li.get("id"),
