@@ -36,17 +36,18 @@ def read_pages(spark: SparkSession, path: str, kind: str) -> DataFrame:
     Rows come back unchanged, repeats and null html included; listing pages gain ``sector_slug``.
     ``path`` is the table itself; the parquet scan prunes columns and pushes filters.
     """
-    df = spread_small_scan(spark.read.schema(PAGE_SCHEMAS[kind]).parquet(path))
+    df = spark.read.schema(PAGE_SCHEMAS[kind]).parquet(path)
     if kind == "listing":
         df = df.withColumn("sector_slug", slugify("sector"))
     return df
 
 
 def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
+    """Spread pages that arrive in fewer partitions than the cluster has cores.
 
     Page parsing is CPU-bound Python; a table stored as a few large row groups would otherwise be
-    parsed by a few tasks.  A scan that already has enough splits (any large table) is unchanged.
+    parsed by a few tasks.  Applied right before a parse, after every filter, so only the pages that
+    will be parsed move; input that already has enough partitions (any large table) is unchanged.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
