@@ -270,9 +270,6 @@ def _arrow_type(dt):
 
 def _map_pages(df: DataFrame, fields, page_fn) -> DataFrame:
     """Replace ``html`` by the parsed ``fields``; every other input column passes through."""
-    from leadsmith.sources.pages import spread_small_scan
-
-    df = spread_small_scan(df)
     keep = [f for f in df.schema.fields if f.name != "html"]
     out_schema = T.StructType(keep + list(fields))
     keep_names = [f.name for f in keep]
