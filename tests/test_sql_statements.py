@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from leadsmith.plans import jobs
-from leadsmith.plans.reference_sql import STATEMENTS, statement
+from leadsmith.plans.statements import STATEMENTS, statement
 
 TABLES = ("listing_pages", "detail_pages", "search_pages", "company_pages", "dept_lines", "sector_lines",
           "ledger_events", "ledger_snapshots", "lead_exports", "unit_arrivals")
