@@ -21,6 +21,8 @@ STATEMENTS = {
     "scan_identifiers": "identifier_tokens.sql",
     "latest_captures": "latest_captures.sql",
     "read_ledger": "ledger_snapshot_entries.sql",
+    "read_pages": "listing_page_rows.sql",
+    "ledger_live_state": "ledger_state.sql",
 }
 
 
