@@ -30,8 +30,11 @@ def work_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        checkpoint = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = checkpoint.get() if checkpoint.isDefined() else None
+        try:
+            checkpoint = spark.sparkContext._jsc.sc().getCheckpointDir()
+            root = checkpoint.get() if checkpoint.isDefined() else None
+        except Exception:  # a session without a local SparkContext (Spark Connect) has no such dir
+            root = None
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_leadsmith_work"
     return root.rstrip("/")
@@ -61,9 +64,13 @@ def stream_source(spark: SparkSession, path: str) -> tuple[str, dict]:
     A file stream needs a folder; a table stored as a single file is streamed from its folder with
     a file-name filter.
     """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        is_file = fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+    except Exception:  # without a local SparkContext the path is taken as a folder
+        return path, {}
+    if is_file:
         return str(hpath.getParent().toString()), {"pathGlobFilter": hpath.getName()}
     return path, {}

@@ -48,11 +48,12 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     Page parsing is CPU-bound Python; a table stored as a few large row groups would otherwise be
     parsed by a few tasks.  A scan that already has enough splits (any large table) is unchanged.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # no local SparkContext (Spark Connect): leave the scan as it is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_table(spark: SparkSession, root: str, kind: str) -> DataFrame:
