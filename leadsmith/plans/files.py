@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadsmith.functions import normalize_phone, pick_officer, ustrip
+from leadsmith.functions import normalize_phone, pick_officer
 from leadsmith.operators import cleaning, legal, officers
 from leadsmith.profile import DEFAULT_PROFILE, LEAD_FIELDS, LEAD_HEADERS, LEGAL_FIELDS, SiteProfile
 from leadsmith.sources.lead_files import exports_ending, read_lead_files

@@ -3,7 +3,6 @@
 Every business name, phone number, identifier and person below is made up for the test.
 """
 
-import os
 from datetime import datetime
 
 import pytest
