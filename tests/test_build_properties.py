@@ -62,6 +62,18 @@ def test_build_publishes_kept_rows_once(spark, captures, data_dir, tmp_path):
     records = ledger.read_ledger_table(spark, f"{run}/ledger")
     assert records.count() == len(outcomes)
 
+    # Store reports: inventory per unit in order with a last total row; lookups by department.
+    inventory = [tuple(r) for r in store.published_inventory(published).collect()]
+    assert inventory[-1] == (None, None, kept_n)
+    assert inventory[:-1] == sorted((d, s, n) for (d, s), n in per_unit.items())
+    some_dept = inventory[0][0]
+    lookup = {r["sector_slug"]: r["records"] for r in store.department_lookup(spark, f"{run}/store", some_dept).collect()}
+    assert lookup == {s: n for (d, s), n in per_unit.items() if d == some_dept}
+    assert store.department_lookup(spark, f"{run}/store", "zz").count() == 0
+    files = store.read_published(spark, f"{run}/store").collect()
+    assert {(r["dept"], r["sector_slug"]) for r in files} == set(per_unit)
+    assert all(r["size_bytes"] > 0 for r in files)
+
     # Publishing the same rows again replaces each unit instead of adding to it.
     store.publish_leads(res.leads, f"{run}/store")
     assert store.read_store(spark, f"{run}/store").count() == kept_n
