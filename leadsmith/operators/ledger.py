@@ -55,12 +55,16 @@ def work_grid(departments: DataFrame, sectors: DataFrame, max_departments: int =
     """Every listed department with every listed sector, each unit once, in list order.
 
     A repeated department keeps its first position; sectors sharing a slug keep the first line's
-    text.  The department list is a fixed configuration file: its size is checked, then its distinct
-    codes are inlined as a literal array that every task of the (growing) sector list expands
-    locally, so the grid needs no join and no shuffle of the sector side.
+    text.  The department list is a fixed configuration file: its size is checked (an empty list is an
+    error), then its distinct codes are inlined as a literal array that every task of the (growing)
+    sector list expands locally, so the grid needs no join and no shuffle of the sector side.
     """
     depts = departments.groupBy("dept").agg(F.min("pos").cast("int").alias("dept_pos"))
     codes = depts.limit(max_departments + 1).collect()
+    if not codes:
+        from leadsmith.sources.lists import EmptyListError
+
+        raise EmptyListError("the department list is empty")
     if len(codes) > max_departments:
         raise ValueError(f"the department list has more than {max_departments} codes")
     secs = sectors.withColumn("sector_slug", slugify("sector")).groupBy("sector_slug").agg(

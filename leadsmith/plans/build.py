@@ -71,7 +71,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
 # Units
 
 def grid(c: Captures) -> DataFrame:
-    return ledger.work_grid(lists.read_departments(c.dept_lines), lists.read_sectors(c.sector_lines))
+    # The department list is checked for emptiness by the grid itself, in the same job that reads it.
+    return ledger.work_grid(lists.read_departments(c.dept_lines, check=False), lists.read_sectors(c.sector_lines))
 
 
 def pending(c: Captures, retry_failed: bool = False) -> DataFrame:

@@ -164,3 +164,17 @@ def test_preview_top_rows_and_widths(spark):
     assert sorted(r["name"] for r in got if r["dept"] == "06") == ["Bref", "Court"]
     n, widths = ENRICHED_PREVIEW
     assert sorted(r["rank"] for r in preview(df, n, widths).collect() if r["dept"] == "75") == [1, 2, 3]
+
+
+def test_empty_lists_are_errors(spark):
+    from leadsmith.operators import ledger
+    from leadsmith.sources import lists
+
+    lines = spark.createDataFrame([(0, "# only a comment"), (1, "   ")], "pos int, line string")
+    sectors = spark.createDataFrame([(0, "boulangerie")], "pos bigint, line string")
+    with pytest.raises(lists.EmptyListError):
+        lists.read_departments(lines)
+    with pytest.raises(lists.EmptyListError):
+        ledger.work_grid(lists.read_departments(lines, check=False), lists.read_sectors(sectors))
+    with pytest.raises(lists.EmptyListError):
+        lists.read_sectors(spark.createDataFrame([(0, " ")], "pos bigint, line string"))
