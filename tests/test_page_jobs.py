@@ -183,3 +183,20 @@ def test_registry_pages(spark, root):
     lookups = {r["lookup_key"]: r["officer"] for r in jobs.lookup_officers(spark, root).collect()}
     assert lookups["987654321"] == "HUGO Valtier ; Rémi Durand ; Hugo DOrmel"
     assert lookups["555555555"] == ""
+
+
+def test_failed_card_is_dropped_and_page_kept(monkeypatch):
+    from leadsmith.operators import parsing
+
+    real = parsing._card
+
+    def flaky(li, pos):
+        if pos == 1:
+            raise ValueError("made-up failure of one card")
+        return real(li, pos)
+
+    monkeypatch.setattr(parsing, "_card", flaky)
+    out = parsing._listing(LISTING, False)
+    assert out["n_cards"] == 5 and out["card_errors"] == 1
+    assert [c["card_pos"] for c in out["cards"]] == [0, 2, 3, 4]
+    assert out["next_exists"] is True
