@@ -29,13 +29,16 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
-def read_pages(spark: SparkSession, path: str, kind: str) -> DataFrame:
+def read_pages(spark: SparkSession, path: str, kind: str, spread: bool = True) -> DataFrame:
     """Scan one captured-page table (``kind`` is listing, detail, search or company).
 
     Rows come back unchanged, repeats and null html included; listing pages gain ``sector_slug``.
-    ``path`` is the table itself; the parquet scan prunes columns and pushes filters.
+    ``path`` is the table itself; the parquet scan prunes columns and pushes filters.  ``spread``
+    evens out small scans for the page parsers; jobs that never parse pass ``False``.
     """
-    df = spread_small_scan(spark.read.schema(PAGE_SCHEMAS[kind]).parquet(path))
+    df = spark.read.schema(PAGE_SCHEMAS[kind]).parquet(path)
+    if spread:
+        df = spread_small_scan(df)
     if kind == "listing":
         df = df.withColumn("sector_slug", slugify("sector"))
     return df
@@ -55,9 +58,9 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if splits < cores else df
 
 
-def read_table(spark: SparkSession, root: str, kind: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str, kind: str, spread: bool = True) -> DataFrame:
     """``read_pages`` on the table of that kind inside the folder ``root``."""
-    return read_pages(spark, table_path(root, PAGE_TABLES[kind]), kind)
+    return read_pages(spark, table_path(root, PAGE_TABLES[kind]), kind, spread)
 
 
 def strip_url(col) -> "F.Column":
