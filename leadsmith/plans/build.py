@@ -124,9 +124,9 @@ def pages_for_keys(pages: DataFrame, key: Column, keys: DataFrame, max_keys: int
     """The pages whose ``key`` is among ``keys`` (column ``k``), chosen before any page is parsed.
 
     The distinct key list is counted first.  Up to ``max_keys`` keys (about 10 MB of url strings at
-    the default) it is broadcast and the pages are filtered where they are read, so pages no lead needs are never parsed (an incremental run over a
-    few units parses a few pages).  Beyond that bound every page is kept: parsing them all costs less
-    than shuffling page bodies to a semi join.
+    the default) it is broadcast and the pages are filtered where they are read, so pages no lead
+    needs are never parsed (an incremental run over a few units parses a few pages).  Beyond that
+    bound every page is kept: parsing them all costs less than shuffling page bodies to a semi join.
     """
     wanted = keys.select("k").filter(F.col("k").isNotNull() & (F.col("k") != "")).distinct()
     if wanted.count() > max_keys:
