@@ -61,6 +61,17 @@ class Captures:
             ledger_events=events,
         )
 
+    @classmethod
+    def lookup_pages(cls, spark: SparkSession, root: str) -> "Captures":
+        """Only the detail, search and company pages: what enriching existing lead files reads."""
+        return cls(
+            listing=None,
+            detail=pages.read_table(spark, root, "detail"),
+            search=pages.read_table(spark, root, "search"),
+            company=pages.read_table(spark, root, "company"),
+            dept_lines=None, sector_lines=None, ledger_events=None,
+        )
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Hint a broadcast only after counting the side; beyond ``max_rows`` the planner's join stays."""

@@ -496,7 +496,7 @@ def write_stage(spark: SparkSession, root: str) -> DataFrame:
 
 def enrich_lead_files(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_folder(spark, "enrich")
-    c = _captures(spark, root)
+    c = B.Captures.lookup_pages(spark, root)
     return FL.enrich_lead_files(_exports(spark, root), c, f"{run}/files", P)
 
 

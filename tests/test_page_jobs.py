@@ -88,6 +88,14 @@ def root(spark, tmp_path_factory):
                ("https://registre.example/entreprise/2", COMPANY_TEXT, T0)]
     spark.createDataFrame(company, "url string, html string, fetched_at timestamp_ntz") \
         .write.parquet(f"{folder}/company_pages.parquet")
+    head = "Nom de l'entreprise,Activité,Téléphone,Adresse,Code Postal,Ville,Département,Lien détaillé"
+    body = "\ufeff" + head + "\n" + "\n".join([
+        "Aux Bons Pains,boulangerie,0493000001,,06000,Nice,06,https://annuaire.example/pros/1",
+        "Nord,boulangerie,,,,,06, https://annuaire.example/pros/2 ",
+        "Texte,boulangerie,,,,,06,https://annuaire.example/pros/3",
+        "Sans Lien,boulangerie,,,,,06,"]) + "\n"
+    spark.createDataFrame([(7, "exports/06/boulangerie/input.csv", body)], "file_id bigint, path string, body string") \
+        .write.parquet(f"{folder}/lead_exports.parquet")
     return folder
 
 
@@ -200,3 +208,14 @@ def test_failed_card_is_dropped_and_page_kept(monkeypatch):
     assert out["n_cards"] == 5 and out["card_errors"] == 1
     assert [c["card_pos"] for c in out["cards"]] == [0, 2, 3, 4]
     assert out["next_exists"] is True
+
+
+def test_enrich_only_run(spark, root):
+    rows = {r["row_no"]: r for r in jobs.enrich_lead_files(spark, root).collect()}
+    officers = "HUGO Valtier ; Rémi Durand ; Hugo DOrmel"
+    assert (rows[1]["siret"], rows[1]["siren"], rows[1]["other_names"], rows[1]["officer"]) == (
+        "12345678900011", "123456789", "Aux Bons Pains", officers)
+    assert (rows[2]["siret"], rows[2]["siren"], rows[2]["officer"]) == ("98765432100027", "987654321", officers)
+    assert (rows[3]["siret"], rows[3]["siren"], rows[3]["officer"]) == ("55555555500015", "555555555", "")
+    assert all(rows[4][c] == "" for c in ("siret", "naf_code", "siren", "officer"))
+    assert [rows[n]["name"] for n in sorted(rows)] == ["Aux Bons Pains", "Nord", "Texte", "Sans Lien"]
