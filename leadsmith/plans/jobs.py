@@ -18,7 +18,7 @@ from leadsmith.plans import files as FL
 from leadsmith.profile import DEFAULT_PROFILE
 from leadsmith.session import new_run_folder
 from leadsmith.sources import lists, pages, store
-from leadsmith.sources.lead_files import read_lead_files
+from leadsmith.sources.lead_files import read_lead_files as parse_lead_files
 
 UNIT = ["dept", "sector_slug"]
 KEY = UNIT + ["page_no", "card_pos"]
@@ -477,14 +477,14 @@ def write_ledger(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 # Lead files
 
-def read_lead_files_job(spark: SparkSession, root: str) -> DataFrame:
-    recs = read_lead_files(_exports(spark, root))
+def read_lead_files(spark: SparkSession, root: str) -> DataFrame:
+    recs = parse_lead_files(_exports(spark, root))
     return recs.select("file_id", "row_no", "name", "activity", "phone", "street", "postcode", "city",
                        "address_dept", "detail_url", "siret", "siren", "officer")
 
 
 def trim_strings(spark: SparkSession, root: str) -> DataFrame:
-    recs = cleaning.trim_strings(read_lead_files(_exports(spark, root)))
+    recs = cleaning.trim_strings(parse_lead_files(_exports(spark, root)))
     return recs.select("file_id", "row_no", "name", "phone", "city", "officer")
 
 
