@@ -49,10 +49,16 @@ def _parsed_cards(spark, root) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 # Scans and lists
 
-def read_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Listing pages with their fixed schema and unit slug (every capture, null html included)."""
-    df = pages.read_table(spark, root, "listing", spread=False)
-    return df.select("page_id", "dept", "sector", "sector_slug", "page_no", "fetched_at")
+def read_pages(spark: SparkSession, root: str, kind: str = "listing") -> DataFrame:
+    """Every capture of one page table with its fixed schema, repeats and null html included.
+
+    ``kind`` is listing, detail, search or company.  Listing pages gain their unit slug and are
+    returned without their url and html; the other kinds are returned whole.
+    """
+    df = pages.read_table(spark, root, kind, spread=False)
+    if kind == "listing":
+        return df.select("page_id", "dept", "sector", "sector_slug", "page_no", "fetched_at")
+    return df
 
 
 def read_departments(spark: SparkSession, root: str) -> DataFrame:
