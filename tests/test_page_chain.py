@@ -107,6 +107,8 @@ def test_chain_matches_plain_walk(spark):
     slug_of = {r["sector"]: r["sector_slug"] for r in df.select("sector", "sector_slug").distinct().collect()}
     got_chain = {(r["dept"], r["sector_slug"]): r for r in chain.collect()}
     got_reach = {(r["dept"], r["sector_slug"], r["page_no"]): r["page_id"] for r in reach.collect()}
+    got_stops = {(r["dept"], r["sector_slug"]): (r["last_page"], r["reason"], r["ignored_pages"])
+                 for r in listings.unit_stop_reasons(latest, chain).collect()}
     want_reach = {}
     for (dept, sector), latest_pages in truth.items():
         if not latest_pages:
@@ -119,6 +121,8 @@ def test_chain_matches_plain_walk(spark):
         assert r["blocked_at"] == blocked_at, unit
         for page, pid in pages:
             want_reach[unit + (page,)] = pid
+        ignored = sum(1 for p in latest_pages if p > last)
+        assert got_stops[unit] == (last or None, reason, ignored), unit
     assert got_reach == want_reach
 
 
