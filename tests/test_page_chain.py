@@ -139,3 +139,15 @@ def test_streak_examples(spark):
     latest = listings.latest_listing_pages(listings.parse_listings(df))
     got = {r["dept"]: (r["blocked"], r["blocked_at"], r["reason"]) for r in listings.unit_chain(latest, 3).collect()}
     assert got == {"01": (True, 4, "end"), "02": (False, None, "end")}
+
+
+def test_latest_capture_ties_go_to_the_larger_page_id(spark):
+    t = datetime(2026, 4, 1)
+    rows = [(5, "01", "boulangerie", 1, "u", page_html([True], "none"), t),
+            (9, "01", "boulangerie", 1, "u", page_html([True, True, False], "none"), t),
+            (7, "01", "boulangerie", 1, "u", page_html([True, True], "none"), t - timedelta(hours=1))]
+    df = spark.createDataFrame(
+        rows, "page_id bigint, dept string, sector string, page_no int, url string, html string, fetched_at timestamp_ntz")
+    latest = listings.latest_listing_pages(listings.parse_listings(df.withColumn("sector_slug", F.col("sector"))))
+    got = [(r["page_id"], r["n_cards"]) for r in latest.collect()]
+    assert got == [(9, 3)]
