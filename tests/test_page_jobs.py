@@ -219,3 +219,16 @@ def test_enrich_only_run(spark, root):
     assert (rows[3]["siret"], rows[3]["siren"], rows[3]["officer"]) == ("55555555500015", "555555555", "")
     assert all(rows[4][c] == "" for c in ("siret", "naf_code", "siren", "officer"))
     assert [rows[n]["name"] for n in sorted(rows)] == ["Aux Bons Pains", "Nord", "Texte", "Sans Lien"]
+
+
+def test_latest_detail_capture_per_stripped_url(spark):
+    from leadsmith.operators import legal
+
+    older = DETAIL_FULL
+    newer = DETAIL_FULL.replace("12345678900011", "12345678900029")
+    df = spark.createDataFrame(
+        [("https://annuaire.example/pros/1 ", older, T0),
+         ("https://annuaire.example/pros/1", newer, T0.replace(hour=11))],
+        "url string, html string, fetched_at timestamp_ntz")
+    got = [(r["url_key"], r["siret"]) for r in legal.latest_legal(legal.extract_legal_fields(df)).collect()]
+    assert got == [("https://annuaire.example/pros/1", "12345678900029")]
