@@ -232,3 +232,16 @@ def test_latest_detail_capture_per_stripped_url(spark):
         "url string, html string, fetched_at timestamp_ntz")
     got = [(r["url_key"], r["siret"]) for r in legal.latest_legal(legal.extract_legal_fields(df)).collect()]
     assert got == [("https://annuaire.example/pros/1", "12345678900029")]
+
+
+def test_latest_search_capture_decides(spark):
+    from leadsmith.operators import officers
+
+    df = spark.createDataFrame(
+        [("123456789", "https://registre.example/entreprise/123456789", SEARCH_DIRECT, T0),
+         ("123456789", "https://registre.example/recherche?q=123456789", SEARCH_NONE, T0.replace(hour=11)),
+         ("987654321", "https://registre.example/recherche?q=987654321", SEARCH_NONE, T0),
+         ("987654321", "https://registre.example/recherche?q=987654321", SEARCH_LIST, T0.replace(hour=11))],
+        "lookup_key string, final_url string, html string, fetched_at timestamp_ntz")
+    got = {r["lookup_key"]: r["company_url"] for r in officers.latest_company_urls(df).collect()}
+    assert got == {"123456789": "", "987654321": "https://registre.example/entreprise/123456789"}
