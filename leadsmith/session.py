@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that keep plans adaptive: AQE re-plans joins from runtime sizes (a small side becomes a
 # broadcast only once its real size is known) and splits skewed shuffle partitions.
@@ -23,20 +23,21 @@ def apply_settings(spark: SparkSession) -> SparkSession:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for run outputs.
+    """The shared folder for run outputs: ``spark.checkpoint.dir`` where the session has one.
 
-    ``spark.checkpoint.dir`` when the cluster (or a test) names one, else a folder under the session's
-    warehouse directory, which is also a location every executor can reach.
+    Else it is a folder named like the session's warehouse on the cluster's default file system, which
+    every executor reaches; a ``file:`` warehouse is not used as such, because on a cluster each machine
+    would write to its own disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        try:
-            checkpoint = spark.sparkContext._jsc.sc().getCheckpointDir()
-            root = checkpoint.get() if checkpoint.isDefined() else None
-        except Exception:  # a session without a local SparkContext (Spark Connect) has no such dir
-            root = None
+        checkpoint = spark.sparkContext._jsc.sc().getCheckpointDir()
+        root = checkpoint.get() if checkpoint.isDefined() else None
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_leadsmith_work"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")
+        files = spark.sparkContext._jvm.org.apache.hadoop.fs
+        default = files.FileSystem.get(spark.sparkContext._jsc.hadoopConfiguration())
+        root = default.makeQualified(files.Path(f"{warehouse.rstrip('/')}/_leadsmith_work")).toString()
     return root.rstrip("/")
 
 
@@ -45,17 +46,43 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def write_through(df, label: str):
-    """Write ``df`` once to a fresh folder under the shared work root and return the written table.
+class WorkTables:
+    """Tables that one run writes for itself, all below one new folder of the shared work root.
 
-    Cuts the lineage where several later steps read the same costly result (parsed pages): they
-    read the written files instead of recomputing it, and a lost executor does not send the recovery
-    back to the page parse.
+    A written table cuts the lineage: later steps read its files instead of computing it again, and a
+    lost executor does not send recovery back to the start.  ``drop`` removes a table that no later step
+    reads; ``remove`` removes the whole folder, once the run's result has been saved elsewhere.
     """
-    spark = df.sparkSession
-    path = new_run_folder(spark, label)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.folder = new_run_folder(spark, label)
+        self._written: list[tuple[DataFrame, str]] = []
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` once and return the written table."""
+        path = f"{self.folder}/{len(self._written)}-{name}"
+        df.write.parquet(path)
+        table = self.spark.read.schema(df.schema).parquet(path)
+        self._written.append((table, path))
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        for written, path in self._written:
+            if any(written is table for table in tables):
+                self._delete(path)
+
+    def remove(self) -> None:
+        self._delete(self.folder)
+
+    def _delete(self, path: str) -> None:
+        where = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        where.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
+
+
+def write_through(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a work folder of its own and return the written table."""
+    return WorkTables(df.sparkSession, label).write(df, "table")
 
 
 def stream_source(spark: SparkSession, path: str) -> tuple[str, dict]:
