@@ -7,18 +7,21 @@ shingle of all its words.  Two documents are linked if their sets' Jaccard simil
    signature: every shingle has its own pseudo-random permutation of the slots and offers rank plus noise
    to each, one rank at a time; a document stops as soon as no later rank can change its signature.
 2. Documents with equal sets become one class, so thousands of copies cost one signature.
-3. Classes that agree in all slots of a band share a bucket.  Within a bucket each class is compared with
-   a few hubs only, on full sets.  Where that leaves a bucket's classes in different components, further
-   rounds compare them with more hubs, until no pair of different components is left untested.
+3. Classes that agree in all slots of a band share a bucket.  In a bucket of up to ``SMALL`` classes all are
+   compared, in a larger one each with its first class only; signatures sort out pairs, full sets decide.
 4. Union-find over the confirmed links gives the components.
+5. Where classes of a large bucket are still in different components, they are compared in blocks that count
+   common shingles by matrix products.  So no link is missed, and no task or table holds a bucket's pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +32,7 @@ from leadsmith.session import WorkTables
 SHINGLE = 5
 BANDS, ROWS = 16, 4
 SLOTS = BANDS * ROWS
+SMALL, BLOCK = 16, 512
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -105,29 +109,96 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array([s.tobytes() for s in shingle_sets(batch["text"])], pa.binary())], ["id", "shingles"])
 
 
-def _alike(least_agreement: int):
+def _alike(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
     """Pairs whose sketches agree in at least so many slots."""
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, SLOTS) for c in ("sa", "sb"))
-                yield batch.select(["a", "b"]).filter(pa.array((a == b).sum(axis=1) >= least_agreement))
-    return check
+    for batch in batches:
+        if batch.num_rows:
+            a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, SLOTS) for c in ("xa", "xb"))
+            yield batch.select(["a", "b"]).filter(pa.array((a == b).sum(axis=1) >= least))
 
 
-def _confirmed(percent: int):
+def _confirmed(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs with ``100 * intersection >= percent * union`` on full sets."""
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch["xa"], batch["xb"], strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                small, large = (x, y) if len(x) < len(y) else (y, x)
-                at = np.minimum(np.searchsorted(large, small), len(large) - 1)
-                common = int((large[at] == small).sum())
-                keep.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-    return check
+    for batch in batches:
+        keep = []
+        for x, y in zip(batch["xa"], batch["xb"], strict=True):
+            x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+            small, large = (x, y) if len(x) < len(y) else (y, x)
+            at = np.minimum(np.searchsorted(large, small), len(large) - 1)
+            common = int((large[at] == small).sum())
+            keep.append(100 * common >= percent * (len(x) + len(y) - common))
+        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+
+def _sides(block: pa.Table) -> tuple[pa.Table, pa.Table, np.ndarray]:
+    """The two sides of a block, and which pairs of them lie in different components."""
+    left, right = (block.filter(pc.equal(block["side"], k)) for k in (0, 1))
+    return left, right, left["component"].to_numpy()[:, None] != right["component"].to_numpy()[None, :]
+
+
+def _rivals(block: pa.Table, least: int) -> pa.Table:
+    """A block's rows that have a partner in another component with an alike sketch."""
+    left, right, apart = _sides(block)
+    a, b = (np.frombuffer(b"".join(t["x"].to_pylist()), np.uint8).reshape(-1, SLOTS) for t in (left, right))
+    agree = np.zeros(apart.shape, np.uint8)
+    for slot in range(SLOTS):
+        agree += a[:, slot, None] == b[None, :, slot]
+    apart &= agree >= least
+    return pa.concat_tables([left.filter(pa.array(apart.any(axis=1))), right.filter(pa.array(apart.any(axis=0)))]
+                            ).drop_columns("x")
+
+
+def _block_links(block: pa.Table, percent: int) -> pa.Table:
+    """Links between a block's sides; for every row and other component the first one found is enough."""
+    left, right, apart = _sides(block)
+    a, b = ([np.frombuffer(v.as_buffer(), np.uint64) for v in t["x"].combine_chunks()] for t in (left, right))
+    if not a or not b:
+        return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+    na, nb = np.array([len(v) for v in a]), np.array([len(v) for v in b])
+    known = np.intersect1d(np.concatenate(a), np.concatenate(b))
+    common = np.zeros(apart.shape, np.float32)
+    for k in range(0, len(known), 4096):  # so many columns at a time bound the matrices
+        part = known[k: k + 4096]
+        common += _incidence(a, part) @ _incidence(b, part).T
+    linked = apart & (100 * common >= percent * (na[:, None] + nb[None, :] - common))
+    i, j = np.nonzero(linked)
+    x, y, other = left["id"].to_numpy()[i], right["id"].to_numpy()[j], right["component"].to_numpy()[j]
+    _, first = np.unique(np.stack([x, other]), axis=1, return_index=True)
+    return pa.table({"a": np.minimum(x, y)[first], "b": np.maximum(x, y)[first]})
+
+
+def _incidence(sets: list[np.ndarray], part: np.ndarray) -> np.ndarray:
+    out = np.zeros((len(sets), len(part)), np.float32)
+    for row, items in zip(out, sets, strict=True):
+        items = items[np.searchsorted(items, part[0]): np.searchsorted(items, part[-1], "right")]
+        at = np.searchsorted(part, items)
+        row[at[part[at] == items]] = 1
+    return out
+
+
+def _in_blocks(state: DataFrame) -> DataFrame:
+    """Deal every bucket's rows into blocks of about ``BLOCK`` rows a side.
+
+    Each row outside the bucket's first component meets every row of the bucket in one block.
+    """
+    size = state.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                       F.count("*").alias("n")).filter("low <> high")
+    rest = state.join(size, "bucket").filter("component <> low").groupBy("bucket").agg(F.count("*").alias("left"))
+    rows = (state.join(size, "bucket").join(rest, "bucket")
+            .withColumn("i", F.ceil(F.col("left") / BLOCK).cast("int")).withColumn("j", F.ceil(F.col("n") / BLOCK).cast("int")))
+    own = F.xxhash64("id")
+    left = rows.filter("component <> low").select(
+        "bucket", "id", "component", F.lit(0).alias("side"), F.pmod(own, "i").cast("int").alias("i"),
+        F.explode(F.sequence(F.lit(0), F.col("j") - 1)).alias("j"))
+    right = rows.select(
+        "bucket", "id", "component", F.lit(1).alias("side"), F.explode(F.sequence(F.lit(0), F.col("i") - 1)).alias("i"),
+        F.pmod(own, "j").cast("int").alias("j"))
+    return left.union(right)
+
+
+def _with(pairs: DataFrame, values: DataFrame, end: str) -> DataFrame:
+    """Add the value of each pair's ``a`` or ``b`` as ``xa`` or ``xb``."""
+    return pairs.join(values.toDF(end, f"x{end}"), end)
 
 
 def near_duplicates(docs: DataFrame, work: WorkTables, percent: int = 85) -> DataFrame:
@@ -146,45 +217,33 @@ def near_duplicates(docs: DataFrame, work: WorkTables, percent: int = 85) -> Dat
         F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "classes")
 
     entries = classes.select("id", F.explode("bands").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("first")).filter("n > 1")
     members = work.write(entries.join(shared, "bucket"), "buckets")
-    grouped = members.select("id").distinct()
+    grouped = members.select("id").distinct().hint("merge")  # one plan at every size
     sets = work.write(docs.join(grouped, F.col("doc_id") == F.col("id"), "left_semi").mapInArrow(
         _sets, "id long, shingles binary").dropDuplicates(["id"]), "sets")
     sketches = classes.select("id", "sketch")
 
-    links, labels, spread = None, None, 0
-    state = members.withColumn("hub", F.lit(False))
-    while True:
-        if labels is None:
-            placed = state.withColumn("component", F.col("id"))
-        else:
-            placed = state.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        # Buckets in which classes that never were hubs are in different components need more hubs.
-        apart = (placed.filter("not hub").groupBy("bucket")
-                 .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("id").alias("first"),
-                      F.max_by("id", F.struct("component", "id")).alias("last")).filter("low <> high"))
-        chosen = F.col("id") == F.col("first")
-        if spread:  # the first round has one hub a bucket, so that copies of one text share it in all bands
-            drawn = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < (1 << min(20, 12 + 4 * spread))
-            chosen |= (F.col("id") == F.col("last")) | drawn
-        state = work.write(placed.join(apart, "bucket").select("bucket", "id", "component", "hub", (
-            ~F.col("hub") & chosen).alias("new")), "unsettled")
-        if state.isEmpty():
-            break
-        hubs = state.filter("new").select("bucket", F.col("id").alias("h"), F.col("component").alias("hc"))
-        pairs = (state.filter("not hub").join(hubs, "bucket").filter("component <> hc")
-                 .select(F.least("id", "h").alias("a"), F.greatest("id", "h").alias("b")).distinct())
-        likely = (pairs.join(sketches.toDF("a", "sa"), "a").join(sketches.toDF("b", "sb"), "b")
-                  .select("a", "b", "sa", "sb").mapInArrow(_alike(_agreement(percent)), "a long, b long"))
-        found = work.write(likely.join(sets.toDF("a", "xa"), "a").join(sets.toDF("b", "xb"), "b")
-                           .select("a", "b", "xa", "xb").mapInArrow(_confirmed(percent), "a long, b long"), "confirmed")
-        links = found if links is None else labels.toDF("a", "b").union(found)
-        labels = components(links, work)
-        state = state.select("bucket", "id", (F.col("hub") | F.col("new")).alias("hub"))
-        spread += 1
-    if labels is None:
-        labels = grouped.select("id", F.col("id").alias("component"))
+    def tested(pairs: DataFrame) -> DataFrame:
+        likely = _with(_with(pairs, sketches, "a"), sketches, "b").mapInArrow(
+            partial(_alike, least=_agreement(percent)), "a long, b long")
+        return _with(_with(likely, sets, "a"), sets, "b").mapInArrow(
+            partial(_confirmed, percent=percent), "a long, b long")
+
+    pairs = (members.filter(f"n <= {SMALL}").select("bucket", F.col("id").alias("a"))
+             .join(members.select("bucket", F.col("id").alias("b")), "bucket").filter("a < b").select("a", "b")
+             .union(members.filter(f"n > {SMALL} and first < id").select("first", "id")).distinct())
+    links = work.write(tested(pairs), "links")
+    labels = components(links, work)
+
+    large = members.filter(f"n > {SMALL}").select("bucket", "id").join(labels, "id", "left").select(
+        "bucket", "id", F.coalesce("component", "id").alias("component"))
+    rivals = work.write(_in_blocks(large).join(sketches.toDF("id", "x"), "id").groupBy("bucket", "i", "j").applyInArrow(
+        lambda block: _rivals(block, _agreement(percent)), "id long, bucket long, component long, side int, i int, j int"), "rivals")
+    if not rivals.isEmpty():
+        late = rivals.join(sets.toDF("id", "x"), "id").groupBy("bucket", "i", "j").applyInArrow(
+            lambda block: _block_links(block, percent), "a long, b long")
+        labels = components(links.union(late), work)
 
     named = filled.join(classes.select("set_key", "n_shingles", "id"), ["set_key", "n_shingles"]).join(
         labels, "id", "left").select("doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
