@@ -56,13 +56,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def split_words(column: pa.Array, fold_case: bool = False) -> Words:
-    """The words of every text; ``fold_case`` lower-cases A to Z."""
+def split_words(column: pa.Array, fold_case: bool = False, gap: np.ndarray = GAP) -> Words:
+    """The words of every text; ``fold_case`` lower-cases A to Z, ``gap`` marks the bytes between words."""
     data, offsets = text_bytes(column)
     if fold_case:
         data = FOLD[data]
     inside = np.zeros(len(data) + 1, bool)
-    np.logical_not(GAP[data], out=inside[1:])
+    np.logical_not(gap[data], out=inside[1:])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[0::2], edges[1::2]
     return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets))
