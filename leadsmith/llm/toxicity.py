@@ -150,7 +150,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) ->
         return Classifier(np.zeros(0, np.uint64), np.zeros(0), -30.0)
 
     # Voters: the terms that tell toxic texts best, by their log odds with half a text added on each side.
-    flat = np.concatenate(table["terms"].to_numpy())
+    flat = np.concatenate(table["terms"].to_numpy()).astype(np.int64)  # a text may have none
     of = np.repeat(np.arange(len(table)), table["terms"].map(len))
     toxic = np.bincount(flat, given[of], len(terms))
     clean = np.bincount(flat, 1 - given[of], len(terms))
