@@ -71,11 +71,14 @@ def text_terms(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.nda
     return row[new], term[new]
 
 
-def _toxic_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for batch in pieces(whole, "text"):
-            terms, counts = np.unique(text_terms(batch["text"])[1], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(counts)], ["term", "n"])
+def _term_counts(known: np.ndarray | None):
+    """In how many texts each term stands; only ``known`` ones if given."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in pieces(whole, "text"):
+                terms, counts = np.unique(text_terms(batch["text"], known)[1], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(counts)], ["term", "n"])
+    return count
 
 
 def _votes(known: np.ndarray):
@@ -141,31 +144,32 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) ->
     share = min(1.0, rows / max(known.count(), 1))
     drawn = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
     sample = docs.select("doc_id", "text").filter("text is not null").join(drawn, "doc_id").select("text", "toxic")
-    terms = (sample.filter("toxic = 1").mapInArrow(_toxic_terms, "term long, n long").groupBy("term")
-             .agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_TOXIC).orderBy(F.desc("n"), "term").limit(MOST_CANDIDATES))
-    terms = np.sort(terms.toPandas()["term"].to_numpy(np.int64).view(np.uint64))
-    table = sample.mapInArrow(_votes(terms), "toxic int, terms array<int>").toPandas()
-    given = table["toxic"].to_numpy(np.int64)
-    if not len(terms) or not given.any():
-        return Classifier(np.zeros(0, np.uint64), np.zeros(0), -30.0)
+
+    def counted(label: int, known: np.ndarray | None = None) -> DataFrame:
+        return sample.filter(F.col("toxic") == label).mapInArrow(_term_counts(known), "term long, n long").groupBy(
+            "term").agg(F.sum("n").alias("n"))
 
     # Voters: the terms that tell toxic texts best, by their log odds with half a text added on each side.
-    flat = np.concatenate(table["terms"].to_numpy()).astype(np.int64)  # a text may have none
-    of = np.repeat(np.arange(len(table)), table["terms"].map(len))
-    toxic = np.bincount(flat, given[of], len(terms))
-    clean = np.bincount(flat, 1 - given[of], len(terms))
-    odds = np.log((toxic + 0.5) / (given.sum() + 1)) - np.log((clean + 0.5) / ((1 - given).sum() + 1))
-    order = np.lexsort((terms, -odds * np.sqrt(toxic)))
-    chosen = np.sort([k for k in order[:MOST_VOTERS] if odds[k] > 1])
-    if not len(chosen):
-        return Classifier(np.zeros(0, np.uint64), np.zeros(0), float(np.log(given.mean().clip(1e-9))))
-    column = np.full(len(terms), -1)
-    column[chosen] = np.arange(len(chosen))
-    votes = np.zeros((len(table), len(chosen)), np.float32)
-    hit = column[flat] >= 0
-    votes[of[hit], column[flat[hit]]] = 1
+    toxic = counted(1).filter(F.col("n") >= LEAST_TOXIC).orderBy(F.desc("n"), "term").limit(MOST_CANDIDATES).toPandas()
+    terms = np.sort(toxic["term"].to_numpy(np.int64).view(np.uint64))
+    if not len(terms):
+        return Classifier(terms, np.zeros(0), -30.0)
+    clean = counted(0, terms).toPandas()
+    sizes = dict(sample.groupBy("toxic").count().collect())
+    table = toxic.merge(clean, "left", "term", suffixes=("", "_clean")).fillna({"n_clean": 0})
+    odds = (np.log((table["n"] + 0.5) / (sizes[1] + 1)) - np.log((table["n_clean"] + 0.5) / (sizes.get(0, 0) + 1))).to_numpy()
+    order = np.lexsort((table["term"], -odds * np.sqrt(table["n"])))[:MOST_VOTERS]
+    voters = np.sort(table["term"].to_numpy(np.int64)[order[odds[order] > 1]].view(np.uint64))
+    if not len(voters):
+        return Classifier(voters, np.zeros(0), float(np.log(sizes[1] / max(sizes.get(0, 0), 1))))
+
+    table = sample.mapInArrow(_votes(voters), "toxic int, terms array<int>").toPandas()
+    given = table["toxic"].to_numpy(np.int64)
+    votes = np.zeros((len(table), len(voters)), np.float32)
+    for row, fired in zip(votes, table["terms"], strict=True):
+        row[np.asarray(fired, np.int64)] = 1
     weights, bias = fit_linear(votes, posterior_labels(votes, given))
-    return Classifier(terms[chosen], weights, bias)
+    return Classifier(voters, weights, bias)
 
 
 def score_toxicity(docs: DataFrame, model: Classifier) -> DataFrame:
