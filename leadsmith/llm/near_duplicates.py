@@ -32,7 +32,7 @@ from leadsmith.session import WorkTables
 SHINGLE = 5
 BANDS, ROWS = 16, 4
 SLOTS = BANDS * ROWS
-SMALL, BLOCK = 16, 512
+SMALL, BLOCK = 16, 256
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -27,7 +27,7 @@ from leadsmith.session import WorkTables
 
 WINDOW, LEAST_TURN, END_ID = 4096, 128, 2
 BLOCKS, PERIODS = 1024, 16384
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 500_000
 MARK = np.zeros(256, bool)
 MARK[list(b".,;:!?")] = True
 
@@ -83,7 +83,7 @@ def token_ids(texts: pa.Array, tokenizer_path: str) -> tuple[np.ndarray, np.ndar
 def _tokenized(tokenizer_path: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in pieces(whole, "text"):
+            for batch in pieces(whole, "text", 2 << 20):
                 ids, counts = token_ids(batch["text"], tokenizer_path)
                 kind = np.uint16 if ids.max(initial=0) < 2**16 else np.uint32
                 cuts = np.split(ids.astype(kind), np.cumsum(counts)[:-1])

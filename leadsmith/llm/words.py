@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 1 << 20
 
 GAP = np.zeros(256, bool)
 GAP[[32, 9, 10, 11, 12, 13]] = True
