@@ -22,6 +22,7 @@ from leadsmith.session import WorkTables
 
 EDITS = 1
 LEAST_CHARS = 20          # shorter lines repeat by chance
+COMMON_LETTERS = " etaoinsrhldcumgbpv"
 COMMON_IN = 10            # documents that make a line boilerplate
 COPY_SHARE = 0.3          # with more of its text in such lines, a document is a copy as a whole
 
@@ -59,6 +60,14 @@ def segment_keys(line: str, edits: int) -> tuple[list[int], list[int]]:
     return filed, asked
 
 
+def letter_parity(line: str) -> int:
+    """One bit for each of some common characters: whether it occurs an odd number of times.
+
+    An edit changes two of these bits at most, so lines that differ in more need no closer look.
+    """
+    return sum((line.count(c) & 1) << i for i, c in enumerate(COMMON_LETTERS))
+
+
 def within_edits(a: str, b: str, edits: int) -> bool:
     """Whether at most ``edits`` insertions, deletions and substitutions turn ``a`` into ``b``.
 
@@ -95,12 +104,12 @@ def _lines(edits: int):
                     for no, line in enumerate(lines_of(text)):
                         if len(line) >= LEAST_CHARS and line not in seen:
                             seen.add(line)
-                            out.append((line_id(line), doc_id, no, len(line), *segment_keys(line, edits)))
-                columns = list(zip(*out, strict=True)) or [[]] * 6
+                            out.append((line_id(line), doc_id, no, len(line), letter_parity(line), *segment_keys(line, edits)))
+                columns = list(zip(*out, strict=True)) or [[]] * 7
                 longs = pa.list_(pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 4 + [longs] * 2, strict=True)],
-                    ["line", "doc_id", "line_no", "chars", "filed", "asked"])
+                    [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 5 + [longs] * 2, strict=True)],
+                    ["line", "doc_id", "line_no", "chars", "parity", "filed", "asked"])
     return read
 
 
@@ -131,17 +140,19 @@ def similar_lines(docs: DataFrame, work: WorkTables, edits: int = EDITS) -> tupl
     """
     docs = docs.select("doc_id", "text").filter("doc_id is not null")
     places = work.write(docs.mapInArrow(
-        _lines(edits), "line long, doc_id long, line_no long, chars long, filed array<long>, asked array<long>"), "places")
+        _lines(edits), "line long, doc_id long, line_no long, chars long, parity long, filed array<long>, asked array<long>"), "places")
     first = places.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("documents"),
                                        F.max("chars").alias("chars"))
     lines = work.write(first, "lines")
     keys = places.join(lines.select("line", "first"), "line").filter(
         (F.col("doc_id") == F.col("first.doc_id")) & (F.col("line_no") == F.col("first.line_no")))
-    filed = keys.select(F.col("line").alias("a"), F.explode("filed").alias("key"))
-    asked = keys.select(F.col("line").alias("b"), F.explode(F.concat(
+    filed = keys.select(F.col("line").alias("a"), F.col("parity").alias("pa"), F.explode("filed").alias("key"))
+    asked = keys.select(F.col("line").alias("b"), F.col("parity").alias("pb"), F.explode(F.concat(
         F.transform("filed", lambda k: F.struct(k.alias("key"), F.lit(True).alias("own"))),
-        F.transform("asked", lambda k: F.struct(k.alias("key"), F.lit(False).alias("own"))))).alias("k")).select("b", "k.*")
-    pairs = work.write(filed.join(asked, "key").filter("a < b or (a > b and not own)").select(
+        F.transform("asked", lambda k: F.struct(k.alias("key"), F.lit(False).alias("own"))))).alias("k")).select("b", "pb", "k.*")
+    may = (F.col("a") < F.col("b")) | ((F.col("a") > F.col("b")) & ~F.col("own"))
+    may &= F.bit_count(F.col("pa").bitwiseXOR(F.col("pb"))) <= 2 * edits
+    pairs = work.write(filed.join(asked, "key").filter(may).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(lines, "line")
