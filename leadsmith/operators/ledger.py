@@ -8,7 +8,7 @@ written at the boundary only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,9 +32,14 @@ def read_ledger_table(spark, path: str) -> DataFrame:
     return spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
 
+def whole_seconds(time: Column) -> Column:
+    """A local time cut to whole seconds; no session time zone takes part, so no hour is skipped or repeated."""
+    return F.to_timestamp_ntz(F.substring(time.cast("string"), 1, 19))
+
+
 def upsert_ledger(events: DataFrame) -> DataFrame:
     """Current state: per unit the whole record with the highest ``seq`` (a null ``rows`` wins too)."""
-    rec = F.struct("status", "rows", F.date_trunc("second", "updated_at").cast("timestamp_ntz").alias("updated_at"),
+    rec = F.struct("status", "rows", whole_seconds(F.col("updated_at")).alias("updated_at"),
                    "seq")
     return events.groupBy(*UNIT).agg(F.max_by(rec, F.col("seq")).alias("r")).select(*UNIT, "r.*")
 
@@ -51,28 +56,20 @@ def ledger_summary(state: DataFrame) -> DataFrame:
                       "done", "failed", "in_progress")
 
 
-def work_grid(departments: DataFrame, sectors: DataFrame, max_departments: int = 10_000) -> DataFrame:
+def work_grid(departments: DataFrame, sectors: DataFrame) -> DataFrame:
     """Every listed department with every listed sector, each unit once, in list order.
 
-    A repeated department keeps its first position; sectors sharing a slug keep the first line's
-    text.  The department list is a fixed configuration file: its size is checked (an empty list is an
-    error), then its distinct codes are inlined as a literal array that every task of the (growing)
-    sector list expands locally, so the grid needs no join and no shuffle of the sector side.
+    A repeated department keeps its first position; sectors sharing a slug keep the first line's text.
+    An empty department list is an error.
     """
     depts = departments.groupBy("dept").agg(F.min("pos").cast("int").alias("dept_pos"))
-    codes = depts.limit(max_departments + 1).collect()
-    if not codes:
+    if depts.isEmpty():
         from leadsmith.sources.lists import EmptyListError
 
         raise EmptyListError("the department list is empty")
-    if len(codes) > max_departments:
-        raise ValueError(f"the department list has more than {max_departments} codes")
     secs = sectors.withColumn("sector_slug", slugify("sector")).groupBy("sector_slug").agg(
         F.min_by("sector", "pos").alias("sector"), F.min("pos").cast("long").alias("sector_pos"))
-    listed = F.array(*[F.struct(F.lit(r["dept"]).alias("dept"), F.lit(r["dept_pos"]).cast("int").alias("dept_pos"))
-                       for r in codes]) if codes else F.array().cast("array<struct<dept:string,dept_pos:int>>")
-    return secs.select("sector_slug", "sector", "sector_pos", F.explode(listed).alias("d")).select(
-        "d.dept", "sector_slug", "sector", "d.dept_pos", "sector_pos")
+    return depts.crossJoin(secs).select("dept", "sector_slug", "sector", "dept_pos", "sector_pos")
 
 
 def skip_statuses(retry_failed: bool):
@@ -101,7 +98,7 @@ def ledger_documents(state: DataFrame) -> DataFrame:
     """
     entry = F.struct(
         F.col("sector_slug").alias("key"),
-        F.struct("status", "rows", F.date_format("updated_at", "yyyy-MM-dd'T'HH:mm:ss").alias("updated_at"))
+        F.struct("status", "rows", F.replace(F.substring(F.col("updated_at").cast("string"), 1, 19), F.lit(" "), F.lit("T")).alias("updated_at"))
         .alias("value"))
     docs = state.groupBy("dept").agg(F.map_from_entries(F.collect_list(entry)).alias("secteurs"))
     return docs.select("dept", F.to_json(F.struct("secteurs"), {"ignoreNullFields": "false"}).alias("doc"))
@@ -126,7 +123,7 @@ def read_ledger_snapshots(snapshots: DataFrame) -> DataFrame:
         .alias("sector_slug", "leaf"))
     leaf = F.from_json("leaf", SNAPSHOT_LEAF)
     rows = leaf["rows"].try_cast("bigint")
-    ts = F.try_to_timestamp(leaf["updated_at"], F.lit("yyyy-MM-dd'T'HH:mm:ss"))
+    written = F.when(leaf["updated_at"].rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d$"), leaf["updated_at"])
     return sectors.select(
         F.col("snapshot_id").cast("long"), "dept", "sector_slug", leaf["status"].alias("status"),
-        rows.alias("rows"), F.date_trunc("second", ts).cast("timestamp_ntz").alias("updated_at"))
+        rows.alias("rows"), written.try_cast("timestamp_ntz").alias("updated_at"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadsmith.session import write_through
+
 
 def positions(df: DataFrame, group_cols, order_cols, name: str = "position", num_slices: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row within its group, ordered by ``order_cols``.
@@ -22,18 +24,23 @@ def positions(df: DataFrame, group_cols, order_cols, name: str = "position", num
     spark = df.sparkSession
     n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = group_cols + order_cols
-    sliced = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-              .withColumn("_rid", F.monotonically_increasing_id())
-              .withColumn("_slice", F.spark_partition_id()))
+    # Written once: slices computed again for the counts could have other boundaries than those of the rows.
+    sliced = write_through(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+                           .withColumn("_rid", F.monotonically_increasing_id())
+                           .withColumn("_slice", F.spark_partition_id()), "slices")
     gnames = [g if isinstance(g, str) else None for g in group_cols]
     if None in gnames:
         raise ValueError("group columns must be given by name")
     counts = sliced.groupBy("_slice", *gnames).agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
     w = Window.partitionBy(*gnames).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
-    out = sliced.join(offsets, ["_slice", *gnames])
+    offsets = offsets.select(*[F.col(c).alias(f"_{c}") for c in ["_slice", *gnames]], "_first", "_off")
+    same = F.col("_slice") == F.col("__slice")
+    for g in gnames:
+        same &= F.col(g).eqNullSafe(F.col(f"_{g}"))
+    out = sliced.join(offsets, same)
     return out.withColumn(name, (F.col("_off") + F.col("_rid") - F.col("_first") + 1).cast("long")) \
-        .drop("_rid", "_slice", "_first", "_off")
+        .select(*df.columns, name)
 
 
 # Preview settings: rows per unit and display widths (characters) after cleaning and after enrichment.

@@ -19,10 +19,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadsmith.functions import ustrip
 from leadsmith.operators import cleaning, ledger, legal, listings, officers
 from leadsmith.profile import DEFAULT_PROFILE, LEAD_FIELDS, RAW_FIELDS, SiteProfile
 from leadsmith.session import write_through
@@ -73,11 +72,6 @@ class Captures:
         )
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Hint a broadcast only after counting the side; beyond ``max_rows`` the planner's join stays."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 # ---------------------------------------------------------------------------------------------
 # Units
 
@@ -105,15 +99,14 @@ def listing_stage(listing_pages: DataFrame, profile: SiteProfile = DEFAULT_PROFI
                   units: DataFrame | None = None) -> ListingStage:
     """Parse, choose the latest capture per page and walk each unit's page chain.
 
-    With ``units`` only those units' pages are scanned and parsed (a semi join against a counted,
-    broadcast unit list, placed before the parser so no other page is parsed).  The latest captures
+    With ``units`` only those units' pages are kept.  The join comes after the parser, so that it moves
+    parsed rows and never page bodies, and the plan is the same for any number of units.  The latest captures
     and the per-unit chain are written once to the shared work folder: the chain, the reachable
     pages and the unit gate all read them, so each page is parsed exactly once.
     """
-    src = listing_pages
+    parsed = listings.parse_listings(listing_pages, profile)
     if units is not None:
-        src = src.join(broadcast_if_small(units.select(*UNIT).distinct()), UNIT, "left_semi")
-    parsed = listings.parse_listings(src, profile)
+        parsed = parsed.join(units.select(*UNIT).distinct(), UNIT, "left_semi")
     latest = write_through(listings.latest_listing_pages(parsed), "latest-pages")
     chain = write_through(listings.unit_chain(latest, profile.blocked_streak), "unit-chain")
     reach = listings.reachable(latest, chain)
@@ -131,52 +124,26 @@ def scrape_listings(c: Captures, profile: SiteProfile = DEFAULT_PROFILE, retry_f
 # ---------------------------------------------------------------------------------------------
 # Enrichment and cleaning
 
-def pages_for_keys(pages: DataFrame, key: Column, keys: DataFrame, max_keys: int = 250_000) -> DataFrame:
-    """The pages whose ``key`` is among ``keys`` (column ``k``), chosen before any page is parsed.
-
-    The distinct key list is counted first.  Up to ``max_keys`` keys (about 10 MB of url strings at
-    the default) it is broadcast and the pages are filtered where they are read, so pages no lead
-    needs are never parsed (an incremental run over a few units parses a few pages).  Beyond that
-    bound every page is kept: parsing them all costs less than shuffling page bodies to a semi join.
-    """
-    wanted = keys.select("k").filter(F.col("k").isNotNull() & (F.col("k") != "")).distinct()
-    if wanted.count() > max_keys:
-        return pages
-    return pages.join(F.broadcast(wanted), key == F.col("k"), "left_semi")
-
+def legal_table(c: Captures) -> DataFrame:
+    """One row per stripped detail url with the legal fields of its latest capture."""
+    return legal.latest_legal(legal.extract_legal_fields(c.detail))
 
-def legal_table(c: Captures, leads: DataFrame | None = None) -> DataFrame:
-    """One row per stripped detail url with the legal fields of its latest capture.
 
-    With ``leads``, only the detail pages those leads link to are parsed.
-    """
-    detail = c.detail
-    if leads is not None:
-        detail = pages_for_keys(detail, ustrip(F.col("url")), leads.select(ustrip("detail_url").alias("k")))
-    return legal.latest_legal(legal.extract_legal_fields(detail))
-
-
-def officer_table(c: Captures, profile: SiteProfile = DEFAULT_PROFILE, keys: DataFrame | None = None) -> DataFrame:
-    """One row per lookup key: company url and merged officer list, written once to the work folder.
-
-    With ``keys`` (column ``k``), only those keys' search pages are parsed; company pages are always
-    limited to the urls the search pages lead to.
-    """
-    search = c.search if keys is None else pages_for_keys(c.search, F.col("lookup_key"), keys)
-    urls = write_through(officers.latest_company_urls(search, profile), "company-urls")
-    company = pages_for_keys(c.company, F.col("url"), urls.select(F.col("company_url").alias("k")))
-    return write_through(officers.attach_officers(urls, company), "officer-table")
+def officer_table(c: Captures, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """One row per lookup key: company url and merged officer list, written once to the work folder."""
+    urls = write_through(officers.latest_company_urls(c.search, profile), "company-urls")
+    return write_through(officers.attach_officers(urls, c.company), "officer-table")
 
 
 def enrich(raw: DataFrame, c: Captures, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Raw leads + seven legal fields + lookup key, company url and joined officer list.
 
-    Only the detail, search and company pages these leads need are parsed (see ``pages_for_keys``);
-    the per-url and per-key lookup tables are written once, so each page is parsed once.
+    Every page is parsed where it is read, whatever the number of leads, and only the narrow rows that the
+    parsers return are joined.  The per-url and per-key lookup tables and the raw leads are written once.
     """
-    with_legal = legal.legal_enrichment(raw, write_through(legal_table(c, raw), "legal-table"))
-    keys = with_legal.select(officers.lookup_key(F.col("siren"), F.col("siret")).alias("k"))
-    return officers.officer_enrichment(with_legal, officer_table(c, profile, keys))
+    raw = write_through(raw, "raw-leads")
+    with_legal = legal.legal_enrichment(raw, write_through(legal_table(c), "legal-table"))
+    return officers.officer_enrichment(with_legal, officer_table(c, profile))
 
 
 def cleaned_leads(c: Captures, profile: SiteProfile = DEFAULT_PROFILE, retry_failed: bool = False,
@@ -219,7 +186,7 @@ def outcome_records(outcomes: DataFrame, events: DataFrame) -> DataFrame:
     numbered = positions(outcomes.withColumn("_all", F.lit(0)), ["_all"], UNIT, name="_n").drop("_all")
     return numbered.select(
         (F.lit(base) + F.col("_n")).cast("long").alias("seq"), *UNIT, "status", "rows",
-        F.date_trunc("second", F.localtimestamp()).cast("timestamp_ntz").alias("updated_at"))
+        ledger.whole_seconds(F.localtimestamp()).alias("updated_at"))
 
 
 @dataclass

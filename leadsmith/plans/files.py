@@ -52,10 +52,9 @@ def enrich_lead_files(exports: DataFrame, captures, path: str, profile: SiteProf
 
     recs = write_through(read_lead_files(exports_ending(exports, "input.csv")).drop(*LEGAL_FIELDS, "officer"),
                          "input-records")
-    legal_rows = write_through(legal_table(captures, recs), "legal-table")
+    legal_rows = write_through(legal_table(captures), "legal-table")
     with_legal = write_through(legal.legal_enrichment(recs, legal_rows, salt=FILE_KEY), "enriched-records")
-    keys = with_legal.select(officers.lookup_key(F.col("siren"), F.col("siret")).alias("k"))
-    final = officers.officer_enrichment(with_legal, officer_table(captures, profile, keys), salt=FILE_KEY)
+    final = officers.officer_enrichment(with_legal, officer_table(captures, profile), salt=FILE_KEY)
     enriched_fields = list(LEAD_FIELDS[:15])
     _write_french(with_legal, f"{path}/output_enriched", enriched_fields)
     _write_french(final, f"{path}/output_final", list(LEAD_FIELDS))

@@ -55,7 +55,7 @@ def read_pages(spark: SparkSession, root: str, kind: str = "listing") -> DataFra
     ``kind`` is listing, detail, search or company.  Listing pages gain their unit slug and are
     returned without their url and html; the other kinds are returned whole.
     """
-    df = pages.read_table(spark, root, kind, spread=False)
+    df = pages.read_table(spark, root, kind)
     if kind == "listing":
         return df.select("page_id", "dept", "sector", "sector_slug", "page_no", "fetched_at")
     return df
@@ -71,7 +71,7 @@ def read_sectors(spark: SparkSession, root: str) -> DataFrame:
 
 def slugify_sectors(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct sector text of the listing pages or the sector list, with its unit slug."""
-    from_pages = pages.read_table(spark, root, "listing", spread=False).select("sector")
+    from_pages = pages.read_table(spark, root, "listing").select("sector")
     from_list = read_sectors(spark, root).select("sector")
     texts = from_pages.unionByName(from_list).distinct()
     return texts.select("sector", slugify("sector").alias("slug"))
@@ -110,15 +110,15 @@ def read_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_captures(spark: SparkSession, root: str) -> DataFrame:
     """The capture later jobs use, per listing page, stripped detail url and search key."""
-    lp = pages.read_table(spark, root, "listing", spread=False)
+    lp = pages.read_table(spark, root, "listing")
     lkey = F.concat_ws("|", "dept", "sector_slug", F.col("page_no").cast("string"))
     lbest = lp.groupBy(lkey.alias("page_key")).agg(
         F.max_by(F.struct("fetched_at", F.col("html").isNull().alias("html_null")),
                  F.struct("fetched_at", "page_id")).alias("b"))
-    dp = pages.read_table(spark, root, "detail", spread=False)
+    dp = pages.read_table(spark, root, "detail")
     dbest = dp.groupBy(ustrip("url").alias("page_key")).agg(
         F.max_by(F.struct("fetched_at", F.col("html").isNull().alias("html_null")), "fetched_at").alias("b"))
-    sp = pages.read_table(spark, root, "search", spread=False)
+    sp = pages.read_table(spark, root, "search")
     sbest = sp.groupBy(F.col("lookup_key").alias("page_key")).agg(
         F.max_by(F.struct("fetched_at", F.col("html").isNull().alias("html_null")), "fetched_at").alias("b"))
     parts = [df.select(F.lit(kind).alias("kind"), "page_key", "b.fetched_at", "b.html_null")

@@ -43,6 +43,7 @@ def parse_body(body):
         return [], []
     if body.startswith(_BOM):
         body = body[1:]
+    csv.field_size_limit(2**31 - 1)  # a field may hold the rest of a file, as after an unclosed quote
     reader = csv.reader(io.StringIO(body, newline=""), delimiter=sniff_delimiter(body))
     header = None
     records = []

@@ -1,6 +1,4 @@
-"""Row positions within groups, computed without gathering a group, against a plain window numbering."""
-
-import random
+"""Positions within groups equal a window numbering, for frames with more than key columns."""
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -8,14 +6,16 @@ from pyspark.sql import functions as F
 from leadsmith.operators.ranking import positions
 
 
-def test_positions_match_row_number_with_a_hot_group(spark):
-    rnd = random.Random(3)
-    rows = []
-    for i in range(3000):
-        group = "hot" if i % 3 == 0 else f"g{rnd.randint(0, 40)}"
-        rows.append((group, rnd.randint(1, 50), i))
-    df = spark.createDataFrame(rows, "grp string, page_no int, card_pos int")
-    got = positions(df, ["grp"], ["page_no", "card_pos"], name="n", num_slices=13)
-    w = Window.partitionBy("grp").orderBy("page_no", "card_pos")
-    want = df.withColumn("n", F.row_number().over(w).cast("long"))
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+def test_positions_equal_row_number_with_other_columns_and_a_hot_group(spark):
+    rows = spark.range(50_000).select(
+        F.when(F.col("id") % 3 == 0, "hot").otherwise((F.col("id") % 40).cast("string")).alias("g"),
+        F.xxhash64("id").alias("k"), F.repeat(F.lit("x"), (F.col("id") % 50).cast("int")).alias("other"))
+    placed = positions(rows, ["g"], ["k"], num_slices=16)
+    wanted = F.row_number().over(Window.partitionBy("g").orderBy("k"))
+    assert placed.count() == 50_000
+    assert placed.withColumn("w", wanted).filter("w <> position").isEmpty()
+
+
+def test_rows_of_a_null_group_are_numbered(spark):
+    rows = spark.createDataFrame([(None, 2), (None, 1), ("a", 5)], "g string, k int")
+    assert {(r.g, r.k, r.position) for r in positions(rows, ["g"], ["k"]).collect()} == {(None, 1, 1), (None, 2, 2), ("a", 5, 1)}
