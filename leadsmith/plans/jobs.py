@@ -326,7 +326,7 @@ def raw_listing_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 def legal_enrichment(spark: SparkSession, root: str) -> DataFrame:
     c = _captures(spark, root)
     raw = B.scrape_listings(c, P)
-    rows = legal.legal_enrichment(raw, B.legal_table(c, raw))
+    rows = legal.legal_enrichment(raw, B.legal_table(c))
     return rows.select(*KEY, "detail_url", *[f for f in legal.LEGAL_FIELDS])
 
 
