@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +27,11 @@ from leadsmith.session import WorkTables
 
 WINDOW, LEAST_TURN, END_ID = 4096, 128, 2
 BLOCKS, PERIODS = 1024, 16384
-KNOWN_WORDS = 500_000
+KNOWN_WORDS, WORDS_AT_ONCE = 1_000_000, 16384
 MARK = np.zeros(256, bool)
 MARK[list(b".,;:!?")] = True
 
-_known: dict[str, tuple[Tokenizer, dict[int, bytes]]] = {}
+_known: dict[str, tuple[Tokenizer, KnownWords]] = {}
 
 
 def _spellings(texts: pa.Array) -> Words:
@@ -50,6 +50,37 @@ def _spellings(texts: pa.Array) -> Words:
     return Words(data, words.offsets, starts, ends, np.searchsorted(starts, words.offsets))
 
 
+def _encoded(tokenizer: Tokenizer, spelled: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The words' token ids in a row and how many each word has; all words are encoded as one text."""
+    found = tokenizer.encode(" ".join(spelled), add_special_tokens=False)
+    ends = np.cumsum(np.fromiter(map(len, spelled), np.int64, len(spelled)) + 1) - 1
+    begins = np.fromiter((begin for begin, _ in found.offsets), np.int64, len(found))
+    return np.array(found.ids, np.uint32), np.bincount(np.searchsorted(ends, begins, "right"), minlength=len(spelled))
+
+
+class KnownWords(NamedTuple):
+    """Words encoded so far: their hashes in order, where each one's ids begin in ``ids``, and how many it has."""
+
+    hashes: np.ndarray
+    begins: np.ndarray
+    sizes: np.ndarray
+    ids: np.ndarray
+
+    def lacks(self, hashes: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.hashes, hashes)
+        return np.append(self.hashes, np.uint64(0))[at] != hashes if len(self.hashes) else np.ones(len(hashes), bool)
+
+    def extended(self, hashes: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> KnownWords:
+        both = np.concatenate([self.hashes, hashes])
+        order = np.argsort(both, kind="stable")
+        begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(sizes) - sizes])
+        return KnownWords(both[order], begins[order], np.concatenate([self.sizes, sizes])[order],
+                          np.concatenate([self.ids, ids]))
+
+
+NO_WORDS = KnownWords(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32))
+
+
 def token_ids(texts: pa.Array, tokenizer_path: str) -> tuple[np.ndarray, np.ndarray]:
     """All texts' token ids in a row, and how many each text has.
 
@@ -57,26 +88,23 @@ def token_ids(texts: pa.Array, tokenizer_path: str) -> tuple[np.ndarray, np.ndar
     distinct word is encoded once and its ids are used wherever it stands.
     """
     if tokenizer_path not in _known:
-        _known[tokenizer_path] = (Tokenizer.from_file(tokenizer_path), {})
+        _known[tokenizer_path] = (Tokenizer.from_file(tokenizer_path), NO_WORDS)
     tokenizer, known = _known[tokenizer_path]
     words = _spellings(texts)
     hashes, where, back = np.unique(word_hashes(words), return_index=True, return_inverse=True)
-    if len(known) + len(hashes) > KNOWN_WORDS:
-        known.clear()
-    keys = hashes.tolist()
-    new = [k for k, h in enumerate(keys) if h not in known]
+    if len(known.hashes) + len(hashes) > KNOWN_WORDS:
+        known = NO_WORDS
+    new = np.flatnonzero(known.lacks(hashes))
     data = words.data.tobytes()
-    spelled = [data[a:b].decode("utf-8", "replace") for a, b in zip(
-        words.starts[where[new]].tolist(), words.ends[where[new]].tolist(), strict=True)]
-    for k, found in zip(new, tokenizer.encode_batch_fast(spelled, add_special_tokens=False), strict=True):
-        known[keys[k]] = array("I", found.ids).tobytes()
-    each = [known[h] for h in keys]
-    sizes = np.array([len(e) // 4 for e in each], np.int64)
-    flat = np.frombuffer(b"".join(each), np.uint32)
-    begins = np.cumsum(sizes) - sizes
-    counts = sizes[back]
+    for some in np.split(new, range(WORDS_AT_ONCE, len(new), WORDS_AT_ONCE)):
+        spelled = [data[a:b].decode("utf-8", "replace") for a, b in zip(
+            words.starts[where[some]].tolist(), words.ends[where[some]].tolist(), strict=True)]
+        known = known.extended(hashes[some], *_encoded(tokenizer, spelled))
+    _known[tokenizer_path] = (tokenizer, known)
+    at = np.searchsorted(known.hashes, hashes)[back]
+    counts = known.sizes[at]
     ends = np.concatenate([[0], np.cumsum(counts)])
-    ids = flat[np.repeat(begins[back] - ends[:-1], counts) + np.arange(ends[-1])]
+    ids = known.ids[np.repeat(known.begins[at] - ends[:-1], counts) + np.arange(ends[-1])]
     return ids, np.diff(ends[words.first])
 
 
