@@ -45,12 +45,12 @@ def positions(df: DataFrame, group_cols, order_cols, name: str = "position", num
 
 # Preview settings: rows per unit and display widths (characters) after cleaning and after enrichment.
 CLEANED_PREVIEW = (5, {"name": 35, "phone": 12, "officer": 25})
-ENRICHED_PREVIEW = (3, {"name": 40, "officer": 40})
+ENRICHED_PREVIEW = (3, {"name": 40, "siret": None, "siren": None, "officer": 40})
 
 
 def preview(df: DataFrame, n: int, widths: dict, group_cols=("dept", "sector_slug"),
             order_cols=("page_no", "card_pos")) -> DataFrame:
-    """The first ``n`` rows of each group with the ``widths`` columns cut to that many characters.
+    """The first ``n`` rows of each group with the ``widths`` columns cut to that many characters (None: whole).
 
     A top-k per group: the rank filter over the window becomes a per-task group limit, so each map
     task keeps at most ``n`` rows per group before the shuffle and no group is gathered whole.
@@ -58,4 +58,4 @@ def preview(df: DataFrame, n: int, widths: dict, group_cols=("dept", "sector_slu
     w = Window.partitionBy(*group_cols).orderBy(*order_cols)
     top = df.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
     return top.select(*group_cols, F.col("rank").cast("int").alias("rank"),
-                      *[F.substring(c, 1, width).alias(c) for c, width in widths.items()])
+                      *[F.substring(c, 1, width).alias(c) if width else F.col(c) for c, width in widths.items()])

@@ -17,8 +17,12 @@ publishing, the unit gate and the returned rows all read it instead of re-parsin
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
+from dataclasses import dataclass, replace
+from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +31,8 @@ from leadsmith.profile import DEFAULT_PROFILE, LEAD_FIELDS, RAW_FIELDS, SiteProf
 from leadsmith.session import write_through
 from leadsmith.sources import lists, pages, store
 
+log = logging.getLogger(__name__)
+
 UNIT = ["dept", "sector_slug"]
 ROW_KEY = UNIT + ["page_no", "card_pos"]
 BUILD_COLUMNS = ["dept", "sector", "sector_slug", "page_no", "card_pos"] + list(LEAD_FIELDS)
@@ -135,15 +141,21 @@ def officer_table(c: Captures, profile: SiteProfile = DEFAULT_PROFILE) -> DataFr
     return write_through(officers.attach_officers(urls, c.company), "officer-table")
 
 
-def enrich(raw: DataFrame, c: Captures, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+def lookup_tables(c: Captures, profile: SiteProfile = DEFAULT_PROFILE) -> tuple[DataFrame, DataFrame]:
+    """The legal fields per url and the officers per lookup key, each written once."""
+    return write_through(legal_table(c), "legal-table"), officer_table(c, profile)
+
+
+def enrich(raw: DataFrame, c: Captures, profile: SiteProfile = DEFAULT_PROFILE,
+           lookups: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Raw leads + seven legal fields + lookup key, company url and joined officer list.
 
     Every page is parsed where it is read, whatever the number of leads, and only the narrow rows that the
     parsers return are joined.  The per-url and per-key lookup tables and the raw leads are written once.
     """
     raw = write_through(raw, "raw-leads")
-    with_legal = legal.legal_enrichment(raw, write_through(legal_table(c), "legal-table"))
-    return officers.officer_enrichment(with_legal, officer_table(c, profile))
+    legal_rows, officer_rows = lookups or lookup_tables(c, profile)
+    return officers.officer_enrichment(legal.legal_enrichment(raw, legal_rows), officer_rows)
 
 
 def cleaned_leads(c: Captures, profile: SiteProfile = DEFAULT_PROFILE, retry_failed: bool = False,
@@ -194,7 +206,6 @@ class BuildResult:
     leads: DataFrame        # the published (kept) rows of this run
     cleaned: DataFrame      # every lead row of this run with its reject reason
     outcomes: DataFrame     # one row per pending unit
-    stage: ListingStage
 
 
 def build_leads(spark: SparkSession, c: Captures, store_root: str, run_folder: str, ledger_path: str,
@@ -202,24 +213,73 @@ def build_leads(spark: SparkSession, c: Captures, store_root: str, run_folder: s
                 units: DataFrame | None = None) -> BuildResult:
     """Build, publish and record every pending unit in one run.
 
-    Skips units already done (and failed ones unless retrying), publishes each unit with kept rows
-    into its own partition (only that unit is replaced), writes nothing for a unit without kept
-    rows, and appends one ledger outcome per processed unit.  A unit's bad pages end that unit only.
+    Skips units already done (and failed ones unless retrying), marks the others ``in_progress``, publishes
+    each unit with kept rows into its own partition (only that unit is replaced), writes nothing for a unit
+    without kept rows, and appends one ledger outcome per processed unit.
+
+    All units are built together.  If that fails, each half of them is built on its own, down to the units
+    that fail alone: those are recorded as ``failed`` with the reason ``error`` and null rows, and all
+    others are built.  Faults that are no unit's own end the run: a missing column, or an error in the
+    detail, search and company pages, which all units share and which are read once, before the units.
     """
-    units_path = f"{run_folder}/units"
     units = pending(c, retry_failed) if units is None else units
-    units.write.mode("overwrite").parquet(units_path)
-    units = spark.read.parquet(units_path)
+    units.write.mode("overwrite").parquet(f"{run_folder}/units")
+    units = spark.read.parquet(f"{run_folder}/units")
+    marks = units.select(*UNIT, F.lit("in_progress").alias("status"), F.lit(None).cast("long").alias("rows"))
+    store.write_ledger(outcome_records(marks, c.ledger_events), ledger_path)
+    lookups = lookup_tables(c, profile)
+    return _build_or_halve(spark, c, lookups, store_root, run_folder, ledger_path, profile, units)
+
+
+def _build_or_halve(spark, c, lookups, store_root, folder, ledger_path, profile, units, narrow=False) -> BuildResult:
+    place = F.pmod(F.xxhash64(*UNIT), F.lit(2**53))  # exact as a double, which the median needs
+    pages_read = c
+    if narrow:  # a plain filter ahead of the parser keeps other units' faulty pages out
+        low, high = units.agg(F.min(place), F.max(place)).first()
+        pages_read = replace(c, listing=c.listing.filter(place.between(low, high)))
+    try:
+        return _build_together(spark, pages_read, lookups, store_root, folder, ledger_path, profile, units)
+    except AnalysisException:
+        raise
+    except (PySparkException, Py4JJavaError) as error:
+        low, middle, high = units.agg(F.min(place), F.percentile_approx(place, 0.5), F.max(place)).first()
+        middle = min(middle, high - 1)
+        if low == high and narrow:
+            log.warning("unit failed: %s: %s", units.select(*UNIT).first(), error)
+            return _record_failure(spark, c, folder, ledger_path, units)
+    parts = [place <= middle, place > middle] if low < high else [F.lit(True)]
+    built = [_build_or_halve(spark, c, lookups, store_root, f"{folder}/part-{k}", ledger_path, profile,
+                             units.filter(part), narrow=True) for k, part in enumerate(parts)]
+    return BuildResult(reduce(DataFrame.unionByName, [b.leads for b in built]),
+                       reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), [b.cleaned for b in built]),
+                       reduce(DataFrame.unionByName, [b.outcomes for b in built]))
+
+
+def _build_together(spark, c, lookups, store_root, folder, ledger_path, profile, units) -> BuildResult:
     stage = listing_stage(c.listing, profile, units)
-    cleaned_path = f"{run_folder}/cleaned"
-    raw = scrape_listings(c, profile, retry_failed, stage)
-    cleaning.clean_leads(enrich(raw, c, profile), profile).write.mode("overwrite").parquet(cleaned_path)
-    cleaned = spark.read.parquet(cleaned_path)
+    raw = scrape_listings(c, profile, stage=stage)
+    cleaning.clean_leads(enrich(raw, c, profile, lookups), profile).write.mode("overwrite").parquet(f"{folder}/cleaned")
+    cleaned = spark.read.parquet(f"{folder}/cleaned")
     kept = cleaning.kept(cleaned)
     store.publish_leads(kept, store_root)
-    outcomes = unit_outcomes(units, stage, cleaned)
-    outcomes_path = f"{run_folder}/outcomes"
-    outcomes.write.mode("overwrite").parquet(outcomes_path)
-    outcomes = spark.read.parquet(outcomes_path)
-    store.write_ledger(outcome_records(outcomes, c.ledger_events), ledger_path)
-    return BuildResult(kept.select(*BUILD_COLUMNS), cleaned, outcomes, stage)
+    outcomes = _record_outcomes(spark, c, folder, ledger_path, unit_outcomes(units, stage, cleaned))
+    return BuildResult(kept.select(*BUILD_COLUMNS), cleaned, outcomes)
+
+
+def _record_failure(spark, c, folder, ledger_path, units) -> BuildResult:
+    outcomes = units.select(*UNIT).distinct().select(
+        *UNIT, F.lit("failed").alias("status"), F.lit("error").alias("reason"),
+        F.lit(None).cast("long").alias("rows"), F.lit(0).cast("long").alias("kept_rows"))
+    kinds = {"page_no": "int", "card_pos": "int"}
+    none = spark.createDataFrame([], ", ".join(
+        f"{name} {kinds.get(name, 'string')}" for name in [*BUILD_COLUMNS, "raw_officer", "reject_reason"]))
+    return BuildResult(none.select(*BUILD_COLUMNS), none,
+                       _record_outcomes(spark, c, folder, ledger_path, outcomes))
+
+
+def _record_outcomes(spark, c, folder, ledger_path, outcomes: DataFrame) -> DataFrame:
+    outcomes.write.mode("overwrite").parquet(f"{folder}/outcomes")
+    outcomes = spark.read.parquet(f"{folder}/outcomes")
+    recorded = c.ledger_events.unionByName(ledger.read_ledger_table(spark, ledger_path), allowMissingColumns=True)
+    store.write_ledger(outcome_records(outcomes, recorded), ledger_path)
+    return outcomes

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from leadsmith.functions import normalize_phone, pick_officer
 from leadsmith.operators import cleaning, legal, officers
 from leadsmith.profile import DEFAULT_PROFILE, LEAD_FIELDS, LEAD_HEADERS, LEGAL_FIELDS, SiteProfile
+from leadsmith.session import write_through
 from leadsmith.sources.lead_files import exports_ending, read_lead_files
 from leadsmith.sources.store import CSV_WRITE
 
@@ -48,7 +49,6 @@ def enrich_lead_files(exports: DataFrame, captures, path: str, profile: SiteProf
     input file.
     """
     from leadsmith.plans.build import legal_table, officer_table
-    from leadsmith.session import write_through
 
     recs = write_through(read_lead_files(exports_ending(exports, "input.csv")).drop(*LEGAL_FIELDS, "officer"),
                          "input-records")
@@ -81,7 +81,10 @@ class CleanedFiles:
 def file_funnel(exports: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Per final lead file: total, no_phone, no_officer, kept, names_changed and pct_kept."""
     files = exports_ending(exports, "output_final.csv")
-    cleaned = clean_file_records(read_lead_files(files), profile)
+    return _funnel(files, clean_file_records(read_lead_files(files), profile))
+
+
+def _funnel(files: DataFrame, cleaned: DataFrame) -> DataFrame:
     per = cleaned.groupBy("file_id").agg(*cleaning.funnel_columns())
     out = files.select("file_id").join(per, "file_id", "left").fillna(
         0, subset=["total", "no_phone", "no_officer", "kept", "names_changed"])
@@ -90,10 +93,30 @@ def file_funnel(exports: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> D
 
 
 def clean_lead_files(exports: DataFrame, path: str, profile: SiteProfile = DEFAULT_PROFILE) -> CleanedFiles:
-    """Clean-only run: keep records with a usable phone and one valid officer; write kept files."""
+    """Clean-only run: keep records with a usable phone and one valid officer; write kept files.
+
+    The cleaning funnel of every file is saved as JSON lines in ``<path>_funnel``.
+    """
     files = exports_ending(exports, "output_final.csv")
-    cleaned = clean_file_records(read_lead_files(files), profile)
+    cleaned = write_through(clean_file_records(read_lead_files(files), profile), "cleaned-records")
     kept = cleaning.kept(cleaned)
     _write_french(kept, path, list(LEAD_FIELDS))
     leads = kept.select(*FILE_KEY, "name", "phone", "officer", "siren", "detail_url")
-    return CleanedFiles(leads, file_funnel(exports, profile))
+    funnel = write_through(_funnel(files, cleaned), "file-funnel")
+    funnel.write.mode("overwrite").json(f"{path}_funnel")
+    return CleanedFiles(leads, funnel)
+
+
+def enrichment_coverage(exports: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Per raw lead file: how many of its ``enriched`` records have legal identifiers and an officer.
+
+    A file without records has counts 0 and null percents.
+    """
+    siret, siren, officer = (F.col(c) != "" for c in ("siret", "siren", "officer"))
+    counts = {"total": F.lit(True), "with_siret": siret, "with_siren": siren, "with_any": siret | siren,
+              "with_officer": officer, "without_officer": ~officer}
+    per = enriched.groupBy("file_id").agg(*[F.count_if(test).alias(name) for name, test in counts.items()])
+    files = exports_ending(exports, "input.csv").select("file_id")
+    return files.join(per, "file_id", "left").fillna(0, subset=list(counts)).select(
+        "file_id", *counts, *[cleaning.pct(f"with_{c}", "total").alias(f"pct_{c}")
+                              for c in ("siret", "siren", "any", "officer")])

@@ -385,6 +385,30 @@ def preview_leads(spark: SparkSession, root: str) -> DataFrame:
     return preview(cleaning.kept(B.cleaned_leads(_captures(spark, root), P)), n, widths)
 
 
+def preview_enriched_leads(spark: SparkSession, root: str) -> DataFrame:
+    """The first 3 leads of each unit after enrichment and before cleaning, failed units included."""
+    from leadsmith.operators.ranking import ENRICHED_PREVIEW, preview
+
+    c = _captures(spark, root)
+    return preview(B.enrich(B.scrape_listings(c, P, retry_failed=True), c, P), *ENRICHED_PREVIEW)
+
+
+def company_contacts(spark: SparkSession, root: str) -> DataFrame:
+    """Each company of all captured units once, with every phone and officer that its clean leads give.
+
+    A company is known by the first nine digits of its lookup key, so a SIREN and a SIRET that begins with it
+    are one.  Its name and address come from its first lead by unit, page and card.
+    """
+    c = _captures(spark, root)
+    leads = cleaning.kept(B.cleaned_leads(c, P, stage=B.listing_stage(c.listing, P)))
+    place = ["name", "street", "postcode", "city"]
+    return leads.groupBy(F.substring("lookup_key", 1, 9).alias("company_id")).agg(
+        F.min_by(F.struct(*place), F.struct(*KEY)).alias("first"),
+        F.sort_array(F.collect_set("phone")).alias("phones"), F.sort_array(F.collect_set("officer")).alias("officers"),
+        F.count(F.lit(1)).alias("leads"), F.count_distinct(*UNIT).alias("units"),
+    ).select("company_id", *[f"first.{c}" for c in place], "phones", "officers", "leads", "units")
+
+
 # ---------------------------------------------------------------------------------------------
 # Whole runs that publish
 
@@ -410,6 +434,12 @@ def unit_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return result.outcomes
 
 
+def retry_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """The outcome that a retrying run records for every unit it processes."""
+    result, _ = _build(spark, root, retry_failed=True, label="retry-outcomes")
+    return result.outcomes
+
+
 def published_inventory(spark: SparkSession, root: str) -> DataFrame:
     _, run = _build(spark, root, label="inventory")
     return store.published_inventory(store.read_store(spark, f"{run}/store"))
@@ -506,6 +536,11 @@ def enrich_lead_files(spark: SparkSession, root: str) -> DataFrame:
     return FL.enrich_lead_files(_exports(spark, root), c, f"{run}/files", P)
 
 
+def file_enrichment_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per raw lead file, how many records the enrich-only run gives legal identifiers and officers."""
+    return FL.enrichment_coverage(_exports(spark, root), enrich_lead_files(spark, root))
+
+
 def clean_lead_files(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_folder(spark, "clean")
     return FL.clean_lead_files(_exports(spark, root), f"{run}/files", P).leads

@@ -8,8 +8,7 @@ stream needs no watermark or state.  Per micro-batch (``foreachBatch``):
 2. units whose current ledger status is done (or failed, unless retrying) are skipped, so a unit
    that arrives again after it was published is not rebuilt;
 3. the remaining units are marked ``in_progress`` in the ledger, built, published (replacing only
-   those units) and given their outcome.  If the build of a batch fails, its units are recorded as
-   failed and the stream goes on with the next batch.
+   those units) and given their outcome.  A unit that fails is recorded as failed; the others are built.
 
 The checkpoint records which arrivals were handled, so a restart neither loses nor repeats a unit.
 """
@@ -24,7 +23,7 @@ from leadsmith.functions import slugify
 from leadsmith.operators import ledger
 from leadsmith.plans import build as B
 from leadsmith.profile import DEFAULT_PROFILE, SiteProfile
-from leadsmith.session import stream_source
+from leadsmith.session import WorkTables, stream_source
 from leadsmith.sources import store
 
 UNIT = ["dept", "sector_slug"]
@@ -34,15 +33,14 @@ ARRIVAL_SCHEMA = T.StructType([
 ])
 
 
-def _mark(spark, units: DataFrame, status: str, c: B.Captures, ledger_path: str, rows=None) -> None:
-    recs = units.select(*UNIT, F.lit(status).alias("status"), F.lit(rows).cast("long").alias("rows"))
-    store.write_ledger(B.outcome_records(recs, c.ledger_events), ledger_path)
-
-
 def refresh_leads(spark: SparkSession, root: str, arrivals_path: str, run_folder: str,
                   retry_failed: bool = False, profile: SiteProfile = DEFAULT_PROFILE,
-                  max_files_per_trigger: int = 1) -> str:
-    """Run the refresh stream until every arrival so far is handled; returns the store root."""
+                  max_files_per_trigger: int | None = None) -> str:
+    """Run the refresh stream until every arrival so far is handled; returns the store root.
+
+    All waiting notices are handled in one batch, which reads the page tables once, unless
+    ``max_files_per_trigger`` asks for smaller ones.
+    """
     store_root, ledger_path = f"{run_folder}/store", f"{run_folder}/ledger"
     spark.createDataFrame([], ledger.LEDGER_SCHEMA).write.mode("append").parquet(ledger_path)
     store.ensure_store(spark, store_root)
@@ -51,23 +49,15 @@ def refresh_leads(spark: SparkSession, root: str, arrivals_path: str, run_folder
         c = B.Captures.from_folder(spark, root, ledger_paths=[ledger_path])
         arrived = batch.select("dept", slugify("sector").alias("sector_slug")).distinct()
         todo = B.pending(c, retry_failed).join(arrived, UNIT, "left_semi")
-        todo_path = f"{run_folder}/batches/{batch_id}/arrived_units"
-        todo.write.mode("overwrite").parquet(todo_path)
-        todo = spark.read.parquet(todo_path)
-        if todo.limit(1).count() == 0:
-            return
-        _mark(spark, todo, "in_progress", c, ledger_path)
-        c = B.Captures.from_folder(spark, root, ledger_paths=[ledger_path])
-        try:
+        todo = WorkTables(spark, "arrived-units").write(todo, "units")
+        if not todo.isEmpty():
             B.build_leads(spark, c, store_root, f"{run_folder}/batches/{batch_id}", ledger_path,
-                          retry_failed=True, profile=profile, units=todo)
-        except Exception:
-            c = B.Captures.from_folder(spark, root, ledger_paths=[ledger_path])
-            _mark(spark, todo, "failed", c, ledger_path)
+                          profile=profile, units=todo)
 
     folder, options = stream_source(spark, arrivals_path)
-    stream = (spark.readStream.schema(ARRIVAL_SCHEMA).options(**options)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder))
+    if max_files_per_trigger:
+        options = options | {"maxFilesPerTrigger": max_files_per_trigger}
+    stream = spark.readStream.schema(ARRIVAL_SCHEMA).options(**options).parquet(folder)
     query = (stream.writeStream.option("checkpointLocation", f"{run_folder}/checkpoint")
              .foreachBatch(handle).trigger(availableNow=True).start())
     query.awaitTermination()

@@ -60,7 +60,9 @@ def test_build_publishes_kept_rows_once(spark, captures, data_dir, tmp_path):
             assert r["reason"] in ("blocked", "no_rows", "no_valid_rows") and unit not in per_unit
 
     records = ledger.read_ledger_table(spark, f"{run}/ledger")
-    assert records.count() == len(outcomes)
+    by_status = {r["status"]: r["count"] for r in records.groupBy("status").count().collect()}
+    assert by_status.pop("in_progress") == sum(by_status.values()) == len(outcomes)
+    assert records.select("seq").distinct().count() == records.count()
 
     # Store reports: inventory per unit in order with a last total row; lookups by department.
     inventory = [tuple(r) for r in store.published_inventory(published).collect()]
