@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from leadsmith.llm.language import held_out
 from leadsmith.llm.words import mix, pieces, prefix_hash, span_hash, split_words
+from leadsmith.session import WorkTables
 
 FIT_ROWS = 20_000
 MOST_CANDIDATES, MOST_VOTERS = 20_000, 400
@@ -135,16 +136,24 @@ def fit_linear(votes: np.ndarray, belief: np.ndarray, penalty: float = 1.0, step
 
 
 def fit_classifier(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> Classifier:
-    """Fit on at most about ``rows`` texts of ``docs`` (``doc_id``, ``text``) with a label in ``labels``.
+    """Fit on the texts of ``docs`` (``doc_id``, ``text``) that at most ``rows`` labels in ``labels`` belong to.
 
     ``labels`` has ``doc_id`` and ``toxic`` (1 or 0; other values are left out).  With more labelled rows a
     sample by hashed doc_id is taken.  Without a toxic example every text will score 0.
     """
     known = labels.filter("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
     share = min(1.0, rows / max(known.count(), 1))
-    drawn = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    sample = docs.select("doc_id", "text").filter("text is not null").join(drawn, "doc_id").select("text", "toxic")
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    drawn = known.filter(place < int(share * (1 << 30))).orderBy(place, "doc_id", "toxic").limit(rows)
+    # At most ``rows`` pairs of numbers are broadcast, so only the sample's texts leave the scan, once.
+    sample = docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(drawn), "doc_id")
+    work = WorkTables(docs.sparkSession, "toxicity-sample")
+    model = _fit_sample(work.write(sample.select("text", "toxic"), "texts"))
+    work.remove()
+    return model
 
+
+def _fit_sample(sample: DataFrame) -> Classifier:
     def counted(label: int, known: np.ndarray | None = None) -> DataFrame:
         return sample.filter(F.col("toxic") == label).mapInArrow(_term_counts(known), "term long, n long").groupBy(
             "term").agg(F.sum("n").alias("n"))
