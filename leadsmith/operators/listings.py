@@ -215,11 +215,9 @@ def page_coverage(reach: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> D
     )
 
 
-def raw_listing_rows(reach: DataFrame, chain: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+def raw_listing_rows(reach: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Raw 8-field listing rows of reachable pages of units that are not blocked (no de-duplication)."""
-    ok_units = chain.filter(~F.col("blocked")).select(*UNIT)
-    pages = reach.join(ok_units, UNIT, "left_semi")
-    cards = explode_cards(pages, keep=("dept", "sector", "sector_slug", "page_no", "page_id"))
+    cards = explode_cards(reach.filter(~F.col("blocked")), keep=("dept", "sector", "sector_slug", "page_no", "page_id"))
     c = F.col("card")
     addr = split_address(c["raw_address"])
     link = card_detail_link(c, profile)

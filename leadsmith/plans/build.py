@@ -123,7 +123,7 @@ def scrape_listings(c: Captures, profile: SiteProfile = DEFAULT_PROFILE, retry_f
                     stage: ListingStage | None = None) -> DataFrame:
     """Raw 8-field listing rows of every pending unit that is not blocked, in page and card order."""
     stage = stage or listing_stage(c.listing, profile, pending(c, retry_failed))
-    rows = listings.raw_listing_rows(stage.reach, stage.chain, profile)
+    rows = listings.raw_listing_rows(stage.reach, profile)
     return rows.select("dept", "sector", "sector_slug", "page_no", "card_pos", *RAW_FIELDS)
 
 

@@ -14,6 +14,7 @@ from leadsmith.functions import slugify, ustrip
 from leadsmith.operators import cleaning, ledger, legal, listings, officers
 from leadsmith.operators.ranking import positions
 from leadsmith.plans import build as B
+from leadsmith.plans import capture_gaps
 from leadsmith.plans import files as FL
 from leadsmith.profile import DEFAULT_PROFILE
 from leadsmith.session import new_run_folder
@@ -409,6 +410,16 @@ def company_contacts(spark: SparkSession, root: str) -> DataFrame:
     ).select("company_id", *[f"first.{c}" for c in place], "phones", "officers", "leads", "units")
 
 
+def capture_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Every page still to be captured before all listed businesses can be full leads."""
+    return capture_gaps.capture_backlog(_captures(spark, root), P)
+
+
+def stale_units(spark: SparkSession, root: str) -> DataFrame:
+    """Finished units that use pages captured after their outcome was recorded."""
+    return capture_gaps.stale_units(_captures(spark, root), P)
+
+
 # ---------------------------------------------------------------------------------------------
 # Whole runs that publish
 
@@ -456,18 +467,20 @@ def read_published(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_leads(spark: SparkSession, root: str) -> DataFrame:
-    """Publish every built unit, then publish again: all units' rows a second time plus one unit
-    whose rows were all rejected.
+    """Publish every built unit, then publish the first department's units again, plus the units whose rows
+    were all rejected.
 
-    The second publish must replace each republished unit (not add to it) and write nothing for the
-    unit without kept rows, whose earlier output (if any) stays.  Returns the store's row count per unit.
+    The second publish must replace each republished unit (not add to it), leave the other departments
+    alone, and write nothing for a unit without kept rows, whose earlier output (if any) stays.  Returns
+    the store's row count per unit.
     """
     result, run = _build(spark, root, label="publish")
     root_store = f"{run}/store"
     kept = result.leads
     empty_unit = result.outcomes.filter(F.col("kept_rows") == 0).select(*UNIT)
     nothing = cleaning.kept(result.cleaned).join(empty_unit, UNIT, "left_semi")
-    store.publish_leads(kept.unionByName(nothing.select(*kept.columns)), root_store)
+    again = kept.join(kept.agg(F.min("dept").alias("dept")), "dept", "left_semi")
+    store.publish_leads(again.unionByName(nothing.select(*kept.columns)), root_store)
     pub = store.read_store(spark, root_store)
     return pub.groupBy(*UNIT).agg(F.count(F.lit(1)).alias("published_rows"))
 

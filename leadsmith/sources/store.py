@@ -31,20 +31,25 @@ STORE_SCHEMA = T.StructType(
     + [T.StructField("dept", T.StringType()), T.StructField("sector_slug", T.StringType())])
 
 
-def _slices(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+PAGES_IN_FILE = 10_000  # results pages of one unit that share a file
+
+
+def _by_unit(rows: DataFrame) -> DataFrame:
+    """``rows`` in page and card order, dealt so that each unit is written as one file.
+
+    A unit of more than ``PAGES_IN_FILE`` results pages gets several, which in name order keep its order.
+    """
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.floor(F.col("page_no") / PAGES_IN_FILE)
+    return rows.repartitionByRange(slices, *UNIT, part).sortWithinPartitions(*UNIT, "page_no", "card_pos")
 
 
 def publish_leads(leads: DataFrame, root: str) -> None:
     """Replace the published output of every unit present in ``leads``; leave other units alone.
 
-    Rows are range-partitioned on ``(unit, page_no, card_pos)`` so a large unit is written by several
-    tasks in parallel; part files of a unit, read in name order, keep ``page_no, card_pos`` order.
+    Each unit is one file in page and card order.
     """
-    keys = UNIT + ["page_no", "card_pos"]
-    spark = leads.sparkSession
-    out = leads.select(*STORE_COLUMNS, *UNIT).repartitionByRange(_slices(spark), *keys).sortWithinPartitions(*keys)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_by_unit(leads.select(*STORE_COLUMNS, *UNIT)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*UNIT).options(**CSV_WRITE).csv(root))
 
 
@@ -92,16 +97,11 @@ def department_lookup(spark: SparkSession, root: str, dept: str) -> DataFrame:
 def write_raw_listings(rows: DataFrame, root: str) -> None:
     """Each unit's raw rows as headed UTF-8 CSV with a byte-order mark and the eight French headers.
 
-    A unit's output is replaced as a whole (dynamic partition overwrite).  Rows are range-partitioned
-    on ``(unit, page_no, card_pos)``, so a large unit is written by several tasks; each part file is
-    a complete headed CSV, and the unit's part files read in name order keep page and card order.
+    A unit's output is replaced as a whole (dynamic partition overwrite) and is one file in page and card order.
     """
     heads = [h for h, _ in LEAD_HEADERS[:8]]
     cols = [F.col(c).alias(("\ufeff" + h) if i == 0 else h) for i, (h, c) in enumerate(zip(heads, RAW_FIELDS))]
-    keys = UNIT + ["page_no", "card_pos"]
-    out = rows.repartitionByRange(_slices(rows.sparkSession), *keys).sortWithinPartitions(*keys) \
-        .select(*cols, *UNIT)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*UNIT)
+    (_by_unit(rows).select(*cols, *UNIT).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*UNIT)
      .options(**CSV_WRITE).csv(root))
 
 

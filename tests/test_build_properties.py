@@ -99,6 +99,7 @@ def test_raw_listing_csv_round_trip(spark, captures, tmp_path):
     path = str(tmp_path / "raw")
     store.write_raw_listings(odd, path)
     back = read_lead_csv_files(spark, path)
+    assert back.select("path").distinct().count() == odd.select(*UNIT).distinct().count()  # one file per unit
     unit = r"/dept=([^/]*)/sector_slug=([^/]*)/[^/]*$"
     back = back.select(F.regexp_extract("path", unit, 1).alias("dept"), F.regexp_extract("path", unit, 2).alias("sector_slug"),
                        "path", F.col("row_no").alias("r"), "name", "phone", "detail_url", "postcode")

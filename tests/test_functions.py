@@ -13,24 +13,18 @@ def _apply(spark, values, fn):
     return [r[0] for r in df.orderBy("i").select(fn(F.col("v"))).collect()]
 
 
+# One made-up text for each limit of the phone rule.
 PHONES = [
-    ("Tél : 04 65 71 00 01", "0465710001"),
-    ("04 65 71 00 02", "0465710002"),
-    ("+33 4 65 71 00 03", "0465710003"),
-    ("0033465710004", "0465710004"),
-    ("04.65.71.00.05", "0465710005"),
-    ("04-65-71-00-06", "0465710006"),
-    ("Tél : 0 465 71 00 07 Service...", "0465710007"),
-    ("", ""),
-    ("N/A", ""),
-    ("+33 (0)4 65 71 00 08", "00465710008"),
-    ("33 4 65 71 00 09", "33465710009"),
-    ("04 65 71 00 10 - 04 65 71 00 11", "04657100100465710011"),
-    ("24h/24 04 65 71 00 12", ""),
-    ("65 71 00 13", "65710013"),
-    ("5 71 00 14", ""),
-    (NBSP.join(["04", "65", "71", "00", "15"]), "0465710015"),
-    (None, ""),
+    # Eight digits are the fewest; there is no most.
+    ("1234567", ""), ("12345678", "12345678"), ("7" * 40, "7" * 40),
+    # Only a leading +33 or 0033 becomes a 0, and a zero in brackets stays.
+    ("+33123456789", "0123456789"), ("0033123456789", "0123456789"), ("33123456789", "33123456789"),
+    ("+32123456789", "32123456789"), ("+33(0)123456789", "00123456789"),
+    # Digits may be parted by white space, dots, dashes and brackets; anything else ends the number.
+    (f"1{NBSP}2\t3.4-5(6)7 8", "12345678"), ("1234/5678", ""), ("1234,5678", ""),
+    # The first run of two characters or more decides, whatever stands before or after it.
+    ("standard: 12345678 (matin)", "12345678"), ("porte 12, 12345678", ""), ("a1b12345678", "12345678"),
+    ("aucun", ""), ("", ""), (None, ""),
 ]
 
 
@@ -39,30 +33,20 @@ def test_normalize_phone(spark):
     assert got == [e for _, e in PHONES]
 
 
+# One made-up officer field for each limit of the name rule and each form it rejects.
 OFFICERS = [
-    ("Valtier Hugo ; Valtier Remi", "Valtier Hugo"),
-    ("ORMEL Lucie ; ORMEL LucieBrantIl sagit du nom de naissance du dirigeant ; Ormel Paul", "ORMEL Lucie"),
-    ("Quessac Armand", "Quessac Armand"),
-    ("Président Directeur Général", ""),
-    ("SARL VALTIER", ""),
-    ("Anne-Lise Ormel", "Anne-Lise Ormel"),
-    ("", ""),
-    ("ORMEL LucieBrantIl sagit du nom de naissance du dirigeant ; Ormel Paul", "Ormel Paul"),
-    ("Hugo de Valtier", ""),
-    ("Hugo V", ""),
-    ("Hugo D'", ""),
-    ("Hugo D'Ormel", "Hugo D'Ormel"),
-    ("Gerant Valtier", "Gerant Valtier"),
-    ("GÉRANT Valtier", ""),
-    ("Iñigo Valtier", ""),
-    ("Hugo   Valtier", "Hugo Valtier"),
-    ("Hugo" + NBSP + "Valtier", ""),
-    ("Dirigeant Hugo Valtier", "Hugo Valtier"),
-    ("Dirigeants Hugo Valtier", ""),
-    ("Voir plus\nÉlise Ormel", "Élise Ormel"),
-    ("Al Bo", "Al Bo"),
-    ("Hugo Valtier2", ""),
-    (None, ""),
+    # 5 to 60 characters.
+    ("Al Bo", "Al Bo"), ("Al B" + "o" * 56, "Al B" + "o" * 56), ("Al B" + "o" * 57, ""),
+    # Two words or more, each with a capital first and a letter after it.
+    ("Albo", ""), ("al Bo", ""), ("Al bo", ""), ("Al de Bo", ""), ("Al B", ""), ("Al B'", ""), ("Al B'o", "Al B'o"),
+    ("Al-Bo Éci", "Al-Bo Éci"), ("Ñal Bo", ""), ("Al Boñ", ""), ("Al Bo3", ""),
+    # Runs of plain spaces become one; another white space between the words is not accepted.
+    ("Al    Bo", "Al Bo"), (f"Al{NBSP}Bo", ""),
+    # No role, title or company word in any case; without its accent it is another word.
+    ("Madame Bo", ""), ("Al SCI Bo", ""), ("GÉRANT Bo", ""), ("Gerant Bo", "Gerant Bo"),
+    # The first valid name of several, after set phrases are cut out.
+    ("Albo ; Al Bo\nCy Du", "Al Bo"), ("Tous les\nAl Bo", "Al Bo"), ("VOIR PLUS Al Bo", "Al Bo"),
+    ("Dirigeants Al Bo", ""), (" ; \n", ""), ("", ""), (None, ""),
 ]
 
 
@@ -163,7 +147,8 @@ def test_preview_top_rows_and_widths(spark):
     assert big == [(k, 35, 12, 25) for k in range(1, 6)]
     assert sorted(r["name"] for r in got if r["dept"] == "06") == ["Bref", "Court"]
     n, widths = ENRICHED_PREVIEW
-    assert sorted(r["rank"] for r in preview(df, n, widths).collect() if r["dept"] == "75") == [1, 2, 3]
+    enriched = df.withColumns({"siret": F.lit("12345678900011"), "siren": F.lit("123456789")})
+    assert sorted(r["rank"] for r in preview(enriched, n, widths).collect() if r["dept"] == "75") == [1, 2, 3]
 
 
 def test_empty_lists_are_errors(spark):
