@@ -24,7 +24,7 @@ EDITS = 1
 LEAST_CHARS = 20          # shorter lines repeat by chance
 COMMON_LETTERS = " etaoinsrhldcumgbpv"
 COMMON_IN = 10            # documents that make a line boilerplate
-COPY_SHARE = 0.3          # with more of its text in such lines, a document is a copy as a whole
+COPY_SHARE = 0.9          # documents with so much of their text in the same such lines are copies of each other
 
 
 def lines_of(text: str | None) -> list[str]:
@@ -135,8 +135,8 @@ def similar_lines(docs: DataFrame, work: WorkTables, edits: int = EDITS) -> tupl
     The first table has a row for every different line of at least 20 characters, white space at its ends
     aside: ``line`` (a 64-bit hash), ``doc_id`` and ``line_no`` (from 0) of its first place, ``chars``,
     ``documents``, ``links`` (other lines within ``edits`` edits) and ``class_id`` (the smallest ``line`` it is
-    connected with).  The second has ``line``, ``doc_id`` and ``chars`` once for each line and document.  Null
-    and empty texts have no lines; rows without doc_id are left out.
+    connected with).  The second has ``line``, ``doc_id``, ``line_no`` and ``chars`` once for each line and
+    document.  Null and empty texts have no lines; rows without doc_id are left out.
     """
     docs = docs.select("doc_id", "text").filter("doc_id is not null")
     places = work.write(docs.mapInArrow(
@@ -166,16 +166,16 @@ def similar_lines(docs: DataFrame, work: WorkTables, edits: int = EDITS) -> tupl
     out = (lines.join(degree, "line", "left").join(classes, "line", "left")
            .select("line", "first.doc_id", "first.line_no", "chars", "documents", F.coalesce("links", F.lit(0)).alias("links"),
                    F.coalesce("class_id", "line").alias("class_id")))
-    return out, places.select("line", "doc_id", "chars")
+    return out, places.select("line", "doc_id", "line_no", "chars")
 
 
 def drop_boilerplate(docs: DataFrame, work: WorkTables, common_in: int = COMMON_IN, copy_share: float = COPY_SHARE) -> DataFrame:
     """``docs`` without boilerplate lines; all columns stay, and ``n_chars``, if there, follows the text.
 
     Boilerplate is a class of similar lines that stands in at least ``common_in`` documents; the document of
-    its first place keeps it.  Within a document, a later equal line goes as well.  A document with more than
-    ``copy_share`` of its lines' characters in boilerplate is a copy of others rather than a text with
-    boilerplate; it keeps these lines, so that a search for near-duplicate documents sees it whole.
+    its first place keeps it.  Within a document, a later equal line goes as well.  Only copies of whole
+    documents keep these lines, so that a search for near-duplicate documents sees them whole: documents with
+    the same boilerplate lines in the same order, which make up at least ``copy_share`` of each one's characters.
     Documents in which nothing was found are unchanged, and no row is dropped.
     """
     lines, places = similar_lines(docs, work)
@@ -183,11 +183,14 @@ def drop_boilerplate(docs: DataFrame, work: WorkTables, common_in: int = COMMON_
     common = (lines.groupBy("class_id").agg(F.sum("documents").alias("n"), F.min("doc_id").alias("keeper"))
               .filter(F.col("n") >= common_in))
     common = lines.select("line", "class_id").join(common, "class_id").select("line", "keeper")
-    found = places.join(common, "line", "left").groupBy("doc_id").agg(
+    shared = F.col("keeper").isNotNull()
+    found = work.write(places.join(common, "line", "left").groupBy("doc_id").agg(
         F.collect_set(F.when(F.col("doc_id") != F.col("keeper"), F.col("line"))).alias("common"),
-        F.sum(F.when(F.col("keeper").isNotNull(), F.col("chars")).otherwise(0)).alias("c"), F.sum("chars").alias("all"))
-    found = found.filter(F.size("common") > 0).select(
-        "doc_id", F.when(F.col("c") <= copy_share * F.col("all"), F.col("common")).otherwise(F.array()).alias("_common"))
+        F.xxhash64(F.sort_array(F.collect_list(F.when(shared, F.struct("line_no", "line")))).getField("line")).alias("shared"),
+        (F.sum(F.when(shared, F.col("chars")).otherwise(0)) >= copy_share * F.sum("chars")).alias("whole")), "found")
+    copies = found.filter("whole").groupBy("shared").count().filter("count > 1").select("shared", F.lit(True).alias("copied"))
+    found = found.filter(F.size("common") > 0).join(copies, "shared", "left").select(
+        "doc_id", F.when(F.col("whole") & F.col("copied"), F.array().cast("array<long>")).otherwise(F.col("common")).alias("_common"))
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:

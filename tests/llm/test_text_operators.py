@@ -148,10 +148,21 @@ def test_boilerplate_goes_and_other_text_stays(spark, work):
     rows = [(i, f"Text number {i} says {WORDS[i] * 9} and {i * 7919} more of it, at some length, as texts do\n"
              f"{line if i % 2 else line + '.'}", 0) for i in range(12)] + [(90, None, None), (91, "", 0)]
     got = {r.doc_id: r.text for r in similar_lines.drop_boilerplate(
-        spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), work, copy_share=0.6).collect()}
+        spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), work).collect()}
     assert got == {i: t if i in (0, 90, 91) else t.split("\n")[0] for i, t, _ in rows}
 
 
+def test_only_copies_of_whole_documents_keep_boilerplate(spark, work):
+    shared = [f"{' '.join(WORDS[k:])} and so on for line {'abcdefgh'[k] * 9}" for k in range(8)]
+    own = [f"{w} {w * 3} is what this page alone says" for w in WORDS]
+    rows = [(i, "\n".join([*shared, own[i]])) for i in range(12)] + [(20 + i, "\n".join(shared[:5])) for i in range(3)]
+    rows += [(30, "\n".join(shared[2:]))]
+    got = {r.doc_id: r.text for r in similar_lines.drop_boilerplate(
+        spark.createDataFrame([(i, t + "\n" + own[i] * 3 if i < 12 else t) for i, t in rows], "doc_id long, text string"), work).collect()}
+    assert all(got[i] == f"{own[i]}\n{own[i] * 3}" for i in range(1, 12))
+    assert all(got[20 + i] == "\n".join(shared[:5]) for i in range(3)) and got[30] == ""
+
+
 def test_changed_questions_are_found(spark):
     items = [(1, "If a train runs 60 km in 2 hours how far does it run in 5 hours"), (2, None), (3, "")]
     texts = [(1, "Well. If a train runs 90 miles in 3 hours how far does it run in 7 hours. So."), (2, None), (3, ""),
