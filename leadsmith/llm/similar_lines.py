@@ -219,6 +219,19 @@ def _without(text: str | None, common: set[int]) -> str | None:
     return "\n".join(kept)
 
 
+def line_places(docs: DataFrame, work: WorkTables) -> DataFrame:
+    """Every line of every document once, with its class of similar lines.
+
+    ``line``, ``doc_id``, ``line_no`` and ``chars`` say where it stands; ``documents``, ``links`` and ``class_id``
+    are those of ``similar_lines``; ``is_first`` marks the first place of each different line.
+    """
+    lines, places = similar_lines(docs, work)
+    first = (F.col("doc_id") == F.col("first_doc")) & (F.col("line_no") == F.col("first_no"))
+    lines = lines.select("line", F.col("doc_id").alias("first_doc"), F.col("line_no").alias("first_no"), "documents", "links", "class_id")
+    return places.join(lines, "line").select(
+        "line", "doc_id", "line_no", "chars", "documents", "links", "class_id", first.alias("is_first"))
+
+
 def document_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every different line of all documents with its class of similar lines."""
-    return similar_lines(spark.read.parquet(f"{root}/documents.parquet"), WorkTables(spark, "similar-lines"))[0]
+    """Where every line of all documents stands, with its class of similar lines."""
+    return line_places(spark.read.parquet(f"{root}/documents.parquet"), WorkTables(spark, "similar-lines"))

@@ -163,6 +163,15 @@ def test_only_copies_of_whole_documents_keep_boilerplate(spark, work):
     assert all(got[20 + i] == "\n".join(shared[:5]) for i in range(3)) and got[30] == ""
 
 
+def test_every_place_of_a_line_is_listed(spark, work):
+    texts = ["Printed on paper from the north", "Printed on paper from the south sea", "Printed on paper from the north!"]
+    rows = [(i, f"{texts[i % 3]}\n\n{texts[i % 3]}") for i in range(9)]
+    got = similar_lines.line_places(spark.createDataFrame(rows, "doc_id long, text string"), work).toPandas()
+    assert sorted(got.doc_id) == list(range(9)) and set(got.documents) == {3} and set(got[got.is_first].doc_id) == {0, 1, 2}
+    assert [len(set(got[got.doc_id % 3 == k].class_id)) for k in range(3)] == [1, 1, 1] and got.class_id.nunique() == 2
+    assert (got.links == (got.doc_id % 3 != 1)).all()
+
+
 def test_changed_questions_are_found(spark):
     items = [(1, "If a train runs 60 km in 2 hours how far does it run in 5 hours"), (2, None), (3, "")]
     texts = [(1, "Well. If a train runs 90 miles in 3 hours how far does it run in 7 hours. So."), (2, None), (3, ""),
