@@ -21,7 +21,7 @@ from leadsmith.llm.words import pieces
 from leadsmith.session import WorkTables
 
 EDITS = 1
-LEAST_CHARS = 20          # shorter lines repeat by chance
+LEAST_CHARS = 20          # shorter lines are alike by chance; only equal ones count
 COMMON_LETTERS = " etaoinsrhldcumgbpv"
 COMMON_IN = 10            # documents that make a line boilerplate
 COPY_SHARE = 0.9          # documents with so much of their text in the same such lines are copies of each other
@@ -102,9 +102,10 @@ def _lines(edits: int):
                 for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
                     seen = set()
                     for no, line in enumerate(lines_of(text)):
-                        if len(line) >= LEAST_CHARS and line not in seen:
+                        if line and line not in seen:
                             seen.add(line)
-                            out.append((line_id(line), doc_id, no, len(line), letter_parity(line), *segment_keys(line, edits)))
+                            keys = segment_keys(line, edits) if len(line) >= LEAST_CHARS else ([], [])
+                            out.append((line_id(line), doc_id, no, len(line), letter_parity(line), *keys))
                 columns = list(zip(*out, strict=True)) or [[]] * 7
                 longs = pa.list_(pa.int64())
                 yield pa.RecordBatch.from_arrays(
@@ -132,9 +133,9 @@ def _close(edits: int):
 def similar_lines(docs: DataFrame, work: WorkTables, edits: int = EDITS) -> tuple[DataFrame, DataFrame]:
     """The different lines of ``docs`` (``doc_id``, ``text``) with their classes, and where each line stands.
 
-    The first table has a row for every different line of at least 20 characters, white space at its ends
-    aside: ``line`` (a 64-bit hash), ``doc_id`` and ``line_no`` (from 0) of its first place, ``chars``,
-    ``documents``, ``links`` (other lines within ``edits`` edits) and ``class_id`` (the smallest ``line`` it is
+    The first table has a row for every different line that is not empty, white space at its ends aside:
+    ``line`` (a 64-bit hash), ``doc_id`` and ``line_no`` (from 0) of its first place, ``chars``,
+    ``documents``, ``links`` (other lines within ``edits`` edits, if both have 20 characters) and ``class_id`` (the smallest ``line`` it is
     connected with).  The second has ``line``, ``doc_id``, ``line_no`` and ``chars`` once for each line and
     document.  Null and empty texts have no lines; rows without doc_id are left out.
     """
@@ -173,7 +174,7 @@ def drop_boilerplate(docs: DataFrame, work: WorkTables, common_in: int = COMMON_
     """``docs`` without boilerplate lines; all columns stay, and ``n_chars``, if there, follows the text.
 
     Boilerplate is a class of similar lines that stands in at least ``common_in`` documents; the document of
-    its first place keeps it.  Within a document, a later equal line goes as well.  Only copies of whole
+    its first place keeps it.  Within a document, a later equal line of at least 20 characters goes as well.  Only copies of whole
     documents keep these lines, so that a search for near-duplicate documents sees them whole: documents with
     the same boilerplate lines in the same order, which make up at least ``copy_share`` of each one's characters.
     Documents in which nothing was found are unchanged, and no row is dropped.
@@ -212,7 +213,7 @@ def _without(text: str | None, common: set[int]) -> str | None:
     kept, seen = [], set()
     for line in text.split("\n"):
         bare = line.strip()
-        if len(bare) >= LEAST_CHARS and (bare in seen or common and line_id(bare) in common):
+        if len(bare) >= LEAST_CHARS and bare in seen or bare and common and line_id(bare) in common:
             continue
         seen.add(bare)
         kept.append(line)

@@ -172,6 +172,13 @@ def test_every_place_of_a_line_is_listed(spark, work):
     assert (got.links == (got.doc_id % 3 != 1)).all()
 
 
+def test_short_lines_are_counted_and_removed(spark, work):
+    rows = [(i, f"{WORDS[i]} {WORDS[i] * 6} stands only on this page\nAll rights reserved") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert similar_lines.similar_lines(docs, work)[0].filter("chars = 19 and documents = 12 and links = 0").count() == 1
+    assert {r.text.count("\n") for r in similar_lines.drop_boilerplate(docs, work).filter("doc_id > 0").collect()} == {0}
+
+
 def test_changed_questions_are_found(spark):
     items = [(1, "If a train runs 60 km in 2 hours how far does it run in 5 hours"), (2, None), (3, "")]
     texts = [(1, "Well. If a train runs 90 miles in 3 hours how far does it run in 7 hours. So."), (2, None), (3, ""),
