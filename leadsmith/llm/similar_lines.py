@@ -1,28 +1,32 @@
 """Lines that repeat across documents, exactly or within a few edits.
 
-Equal lines are one class member each.  Among different lines the segment-partition join finds all pairs
-within ``edits`` edits: a line is cut into ``edits + 1`` segments, and whichever edits were made, one segment
-stands unchanged in the other line, at a place that the lengths narrow down.  Segments are filed by line
-length, number and content; every line looks up its own substrings; a banded bit-parallel edit distance
-decides.
+Equal lines are one class member each.  Different lines are similar within one edit for each 20 characters of
+the shorter one, up to a maximum.  The segment-partition join finds all such pairs: a line is cut into one
+segment more than it may have edits, and whichever edits were made, one segment stands unchanged in the other
+line, at most as many places away as there are segments before it.  Lines of one length class are cut alike.
+A segment is filed under its substring with the smallest hash, so that the shifted stretches in which another
+line may hold it need few keys; a banded bit-parallel edit distance decides.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from leadsmith.llm.components import components
-from leadsmith.llm.words import pieces
+from leadsmith.llm.words import SLICE_BYTES, mix, pieces, prefix_hash, span_hash
 from leadsmith.session import WorkTables
 
-EDITS = 1
 LEAST_CHARS = 20          # shorter lines are alike by chance; only equal ones count
-COMMON_LETTERS = " etaoinsrhldcumgbpv"
+EDIT_CHARS = 20           # one edit is allowed for so many characters
+MOST_EDITS = 6            # and no more than these
+LEAST_KEY_CHARS = 12
 COMMON_IN = 10            # documents that make a line boilerplate
 COPY_SHARE = 0.9          # documents with so much of their text in the same such lines are copies of each other
 
@@ -39,33 +43,72 @@ def _signed(x: int) -> int:
     return x - (1 << 64) if x >> 63 else x
 
 
-def segment_keys(line: str, edits: int) -> tuple[list[int], list[int]]:
-    """Keys under which ``line`` is filed, and further keys of other lines' segments that it may contain.
+def edits_for(chars: int, most: int) -> int:
+    """How many edits make a line similar to one of ``chars`` characters that is not longer."""
+    return min(most, chars // EDIT_CHARS)
 
-    The second list holds substrings at shifted places, for lines as long and up to ``edits`` shorter; with
-    them, two lines within ``edits`` edits share a key.
-    """
-    def key(length: int, number: int, part: str) -> int:
-        return _signed(xxh3_64_intdigest(part.encode("utf-32-le", "surrogatepass"), length << 4 | number))
 
-    filed, asked = [], []
-    for shorter in range(edits + 1):
-        length = len(line) - shorter
-        cuts = [length * i // (edits + 1) for i in range(edits + 2)]
-        for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
-            left = edits - i
-            for start in range(max(0, a - i, a + shorter - left), min(a + i, a + shorter + left) + 1):
-                if start + b - a <= len(line):
-                    (filed if not shorter and start == a else asked).append(key(length, i, line[start: start + b - a]))
-    return filed, asked
+def length_classes(most: int) -> np.ndarray:
+    """The smallest length of each class; lines of a class allow the same number of edits."""
+    bounds = [EDIT_CHARS * k for k in range(1, most + 1)]
+    while bounds[-1] < 1 << 31:
+        bounds.append(bounds[-1] * 9 // 8)
+    return np.array(bounds)
+
 
+def _code_points(lines: list[str], most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The lines' characters, each line followed by ``most + 1`` zeros, and where each line starts."""
+    gap = "\0" * (most + 1)
+    data = np.frombuffer("".join([line + gap for line in lines]).encode("utf-32-le", "surrogatepass"), np.uint32)
+    return data, np.cumsum([0, *(len(line) + most + 1 for line in lines)])[:-1]
 
-def letter_parity(line: str) -> int:
-    """One bit for each of some common characters: whether it occurs an odd number of times.
 
-    An edit changes two of these bits at most, so lines that differ in more need no closer look.
+def segment_keys(lines: list[str], most: int) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """``(line number, key)`` of the keys that lines are filed under, and of further ones to look under.
+
+    Of two similar lines, the longer one has a key (of either kind) under which the other one is filed.
+    """
+    data, starts = _code_points(lines, most)
+    run, lengths, bounds = prefix_hash(data.view(np.uint8)), np.array([len(line) for line in lines], np.int64), length_classes(most)
+    own = np.searchsorted(bounds, lengths, "right") - 1
+    filed, asked = [], []
+    for c in np.union1d(own, own - 1):
+        if c < 0:
+            continue
+        edits = edits_for(int(bounds[c]), most)
+        at = np.flatnonzero((own == c) | ((own == c + 1) & (lengths < bounds[c + 1] + edits)))
+        mine = own[at] == c
+        for i in range(edits + 1):
+            begin, end = (int(bounds[c]) * k // (edits + 1) for k in (i, i + 1))
+            size = max(min(end - begin, LEAST_KEY_CHARS), (end - begin) // 2)
+            back = min(i, edits - i)  # the segment stands up to ``back`` places earlier and ``i`` places later
+            first = 4 * (starts[at][:, None] + begin - back + np.arange(back + i + end - begin - size + 1))
+            found = sliding_window_view(span_hash(run, first, first + 4 * size), end - begin - size + 1, axis=1).min(axis=2)
+            keys = mix(found + np.uint64((int(bounds[c]) << 5) + i))
+            new = np.ones(keys.shape, bool)
+            new[:, 1:] = keys[:, 1:] != keys[:, :-1]
+            new &= ~mine[:, None] | (keys != keys[:, back: back + 1])
+            row, column = np.nonzero(new)
+            filed.append((at[mine], keys[mine, back]))
+            asked.append((at[row], keys[row, column]))
+    none = (np.zeros(0, np.int64), np.zeros(0, np.uint64))
+    return tuple(tuple(np.concatenate(x) for x in zip(none, *found, strict=True)) for found in (filed, asked))
+
+
+def letter_parity(lines: list[str], most: int) -> np.ndarray:
+    """64 bits for each line: whether the characters that share a bit occur an odd number of times.
+
+    An edit changes two bits at most, so lines that differ in more need no closer look.
     """
-    return sum((line.count(c) & 1) << i for i, c in enumerate(COMMON_LETTERS))
+    data, starts = _code_points(lines, most)
+    return np.bitwise_xor.reduceat(np.uint64(1) << (mix(data.astype(np.uint64)) & np.uint64(63)), starts).view(np.int64)
+
+
+def _lists(rows: np.ndarray, keys: np.ndarray, count: int) -> pa.Array:
+    """The keys of each of ``count`` lines."""
+    order = np.argsort(rows, kind="stable")
+    ends = np.searchsorted(rows[order], np.arange(count + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[order].view(np.int64)))
 
 
 def within_edits(a: str, b: str, edits: int) -> bool:
@@ -97,23 +140,29 @@ def within_edits(a: str, b: str, edits: int) -> bool:
 def _lines(edits: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in pieces(whole, "text"):
-                out = []
-                for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                    seen = set()
-                    for no, line in enumerate(lines_of(text)):
-                        if line and line not in seen:
-                            seen.add(line)
-                            keys = segment_keys(line, edits) if len(line) >= LEAST_CHARS else ([], [])
-                            out.append((line_id(line), doc_id, no, len(line), letter_parity(line), *keys))
-                columns = list(zip(*out, strict=True)) or [[]] * 7
-                longs = pa.list_(pa.int64())
+            for batch in pieces(whole, "text", SLICE_BYTES // 5):
+                out = [(line, doc_id, no) for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True)
+                       for line, no in _different(text).items()]
+                if not out:
+                    continue
+                lines, doc_ids, numbers = (list(c) for c in zip(*out, strict=True))
+                filed, asked = segment_keys(lines, edits)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 5 + [longs] * 2, strict=True)],
+                    [*(pa.array(c, pa.int64()) for c in ([line_id(x) for x in lines], doc_ids, numbers, [len(x) for x in lines])),
+                     pa.array(letter_parity(lines, edits)), _lists(*filed, len(lines)), _lists(*asked, len(lines))],
                     ["line", "doc_id", "line_no", "chars", "parity", "filed", "asked"])
     return read
 
 
+def _different(text: str | None) -> dict[str, int]:
+    """The different lines of a text that are not empty, with the number of each one's first place."""
+    found: dict[str, int] = {}
+    for no, line in enumerate(lines_of(text)):
+        if line:
+            found.setdefault(line, no)
+    return found
+
+
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [(line_id(line), line) for text, numbers in zip(batch["text"].to_pylist(), batch["numbers"].to_pylist(), strict=True)
@@ -125,17 +174,18 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _close(edits: int):
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = [within_edits(x, y, edits) for x, y in zip(batch["x"].to_pylist(), batch["y"].to_pylist(), strict=True)]
+            keep = [within_edits(x, y, edits_for(min(len(x), len(y)), edits)) for x, y in zip(batch["x"].to_pylist(), batch["y"].to_pylist(), strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
     return check
 
 
-def similar_lines(docs: DataFrame, work: WorkTables, edits: int = EDITS) -> tuple[DataFrame, DataFrame]:
+def similar_lines(docs: DataFrame, work: WorkTables, edits: int = MOST_EDITS) -> tuple[DataFrame, DataFrame]:
     """The different lines of ``docs`` (``doc_id``, ``text``) with their classes, and where each line stands.
 
     The first table has a row for every different line that is not empty, white space at its ends aside:
     ``line`` (a 64-bit hash), ``doc_id`` and ``line_no`` (from 0) of its first place, ``chars``,
-    ``documents``, ``links`` (other lines within ``edits`` edits, if both have 20 characters) and ``class_id`` (the smallest ``line`` it is
+    ``documents``, ``links`` (other lines within one edit for each 20
+    characters of the shorter line, and within ``edits``) and ``class_id`` (the smallest ``line`` it is
     connected with).  The second has ``line``, ``doc_id``, ``line_no`` and ``chars`` once for each line and
     document.  Null and empty texts have no lines; rows without doc_id are left out.
     """
@@ -183,7 +233,10 @@ def drop_boilerplate(docs: DataFrame, work: WorkTables, common_in: int = COMMON_
     lines = work.write(lines, "classes")
     common = (lines.groupBy("class_id").agg(F.sum("documents").alias("n"), F.min("doc_id").alias("keeper"))
               .filter(F.col("n") >= common_in))
-    common = lines.select("line", "class_id").join(common, "class_id").select("line", "keeper")
+    common = lines.select("line", "class_id").join(common, "class_id").select("line", "class_id", "keeper")
+    # Similar lines of one document count once.
+    spread = places.join(common, "line").select("class_id", "doc_id").distinct().groupBy("class_id").count()
+    common = common.join(spread.filter(F.col("count") >= common_in), "class_id").select("line", "keeper")
     shared = F.col("keeper").isNotNull()
     found = work.write(places.join(common, "line", "left").groupBy("doc_id").agg(
         F.collect_set(F.when(F.col("doc_id") != F.col("keeper"), F.col("line"))).alias("common"),

@@ -136,11 +136,26 @@ def test_lines_within_edits_share_a_key_and_pass_the_check():
     for _ in range(3000):
         k = rng.randint(1, 3)
         a, b = ("".join(rng.choices("ab", k=rng.randint(k + 1, 9))) for _ in range(2))
-        close = distance(a, b) <= k
-        assert similar_lines.within_edits(a, b, k) == close
-        if close and a != b:
-            (fa, qa), (fb, qb) = similar_lines.segment_keys(a, k), similar_lines.segment_keys(b, k)
-            assert set(fa) & {*fb, *qb} or set(fb) & {*fa, *qa}
+        assert similar_lines.within_edits(a, b, k) == (distance(a, b) <= k)
+    lines = []
+    for _ in range(1500):
+        a = b = "".join(rng.choices("abé ", k=rng.randint(20, 300)))
+        for _ in range(rng.randint(1, len(a) // 20)):
+            at = rng.randrange(len(b))
+            b = b[:at] + rng.choice(["", "x", "a", b[at] + "b"]) + b[at + 1:]
+        lines += sorted([a, b], key=len)
+    (of, filed), (at, asked) = similar_lines.segment_keys(lines, 6)
+    under, looks = [set() for _ in lines], [set() for _ in lines]
+    for n, key in zip(of.tolist(), filed.tolist(), strict=True):
+        under[n].add(key)
+        looks[n].add(key)
+    for n, key in zip(at.tolist(), asked.tolist(), strict=True):
+        looks[n].add(key)
+    parity = similar_lines.letter_parity(lines, 6).tolist()
+    close = [n for n in range(0, len(lines), 2) if similar_lines.within_edits(
+        lines[n], lines[n + 1], similar_lines.edits_for(len(lines[n]), 6))]
+    assert len(close) > 500 and all(under[n] & looks[n + 1] for n in close)
+    assert all(((parity[n] ^ parity[n + 1]) & (1 << 64) - 1).bit_count() <= 12 for n in close)
 
 
 def test_boilerplate_goes_and_other_text_stays(spark, work):
