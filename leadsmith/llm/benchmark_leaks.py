@@ -1,7 +1,8 @@
 """Benchmark items that stand in documents, also with other numbers, names or units.
 
 Words become a template: numbers, names and units after a number are typed placeholders, other words are
-lower-cased.  Windows of template words are looked up among those of all benchmark items.  Matches of one
+lower-cased.  Windows of template words are looked up among those of all benchmark items; a window that is
+mostly placeholders would match by chance, so its real words are looked up instead.  Matches of one
 item on one alignment are checked for slot consistency: equal values in the item must be equal in the
 document.  A document leaks an item if such matches cover at least half of the item's words.
 """
@@ -43,7 +44,7 @@ class Items(NamedTuple):
     sizes: np.ndarray            # words of each item
     values: list[np.ndarray]     # hashes of each item's words
     slots: list[np.ndarray]      # which of them are placeholders
-    windows: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]  # by length: hash, item, first word
+    windows: dict[tuple[int, bool], tuple[np.ndarray, np.ndarray, np.ndarray]]  # by length and whether of real words: hash, item, first word
 
 
 def templates(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
@@ -81,19 +82,20 @@ def index_items(ids: list, texts: list[str | None]) -> Items:
     words, values, codes = templates(pa.array(texts, pa.string()))
     slots = np.isin(codes, [NUMBER, NAME, UNIT])
     spans = list(zip(words.first[:-1], words.first[1:], strict=True))
-    found: dict[int, list] = {}
+    found: dict[tuple[int, bool], list] = {}
     for item, (a, b) in enumerate(spans):
         size = min(WINDOW, b - a)
         if size:
-            hashes = run_hashes(codes[a:b], size)
             plain = np.convolve(~slots[a:b], np.ones(size), "valid") * 2 >= size  # mostly words, not placeholders
-            at = np.flatnonzero(plain)
-            found.setdefault(int(size), []).append((hashes[at], np.full(len(at), item), at))
+            for real, at in ((False, np.flatnonzero(plain)), (True, np.flatnonzero(~plain))):
+                if len(at):
+                    hashes = run_hashes((values if real else codes)[a:b], size)
+                    found.setdefault((int(size), real), []).append((hashes[at], np.full(len(at), item), at))
     windows = {}
-    for size, parts in found.items():
+    for kind, parts in found.items():
         hashes, item, at = (np.concatenate(x) for x in zip(*parts, strict=True))
         order = np.argsort(hashes, kind="stable")
-        windows[size] = (hashes[order], item[order], at[order])
+        windows[kind] = (hashes[order], item[order], at[order])
     return Items(ids, np.diff(words.first), [values[a:b] for a, b in spans], [slots[a:b] for a, b in spans], windows)
 
 
@@ -101,10 +103,10 @@ def find_leaks(texts: pa.Array, items: Items) -> list[tuple[int, int, int, bool]
     """``(row, item, covered words, same values)`` of every text and item that it leaks."""
     words, values, codes = templates(texts)
     hits = []
-    for size, (hashes, item, at) in items.windows.items():
+    for (size, real), (hashes, item, at) in items.windows.items():
         if not len(hashes) or len(codes) < size:
             continue
-        mine = run_hashes(codes, size)
+        mine = run_hashes(values if real else codes, size)
         may = np.zeros(1 << FILTER_BITS, bool)
         may[hashes & np.uint64(len(may) - 1)] = True
         where = np.flatnonzero(may[mine & np.uint64(len(may) - 1)])

@@ -205,6 +205,13 @@ def test_changed_questions_are_found(spark):
     assert {r.doc_id for r in benchmark_leaks.without_leaks(docs, benchmark).collect()} == {2, 3, 4}
 
 
+def test_items_of_numbers_or_names_are_found_word_for_word():
+    items = ["Sort 14, 3, 77, 21, 8, 90, 35 and 62 ascending", "Who met Anna Berg, Carl Dahl, Eva Falk and Gustav Holm"]  # made up
+    texts = [f"Well. {items[0]}. So.", f"Then: {items[1]}?", items[0].replace("7", "5").replace("3", "4").replace("2", "9"), None]
+    index = benchmark_leaks.index_items([1, 2], items)
+    assert benchmark_leaks.find_leaks(pa.array(texts), index) == [(0, 0, 11, True), (1, 1, 11, True)]
+
+
 def test_neighbours_reach_nine_tenths_of_the_true_ones(spark, work):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(1500, 24)).astype(np.float32)
