@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from leadsmith.session import WorkTables
 
 TABLES, PROBES = 10, 10
-BLOCK_ROWS = 4096
+BLOCK_ROWS, BLOCK_QUERIES = 4096, 1024  # about so many of a cell are compared at once
 
 
 def pseudo_rotation(vectors: np.ndarray, table: int) -> np.ndarray:
@@ -41,7 +41,7 @@ def nearest_axes(turned: np.ndarray, count: int) -> np.ndarray:
     return np.argsort(-both, axis=1, kind="stable")[:, :count]
 
 
-def _filed(tables: int, probes: int, blocks: int):
+def _filed(tables: int, probes: int):
     """File every vector under its axis in each table, and every query under its nearest ones."""
     def file(batches):
         for batch in batches:
@@ -53,22 +53,39 @@ def _filed(tables: int, probes: int, blocks: int):
                 for table in range(tables):
                     axes = nearest_axes(pseudo_rotation(vectors, table), probes)
                     at = np.flatnonzero(asks)
-                    rows = np.concatenate([np.arange(len(ids)), np.repeat(at, axes.shape[1] * blocks)])
-                    axis = np.concatenate([axes[:, 0], np.repeat(axes[at].ravel(), blocks)])
-                    block = np.concatenate([ids % blocks, np.tile(np.arange(blocks), len(at) * axes.shape[1])])
+                    rows = np.concatenate([np.arange(len(ids)), np.repeat(at, axes.shape[1])])
+                    axis = np.concatenate([axes[:, 0], axes[at].ravel()])
                     query = np.arange(len(rows)) >= len(ids)
                     for k in range(0, len(rows), 10_000):
                         s = slice(k, k + 10_000)
                         yield pa.RecordBatch.from_arrays([
                             pa.array(np.full(len(rows[s]), dim, np.int32)), pa.array(np.full(len(rows[s]), table, np.int32)),
-                            pa.array(axis[s].astype(np.int32)), pa.array(block[s].astype(np.int32)), pa.array(query[s]),
+                            pa.array(axis[s].astype(np.int32)), pa.array(query[s]),
                             part["id"].take(pa.array(rows[s])), part["v"].take(pa.array(rows[s]))],
-                            ["dim", "tab", "axis", "block", "query", "id", "v"])
+                            ["dim", "tab", "axis", "query", "id", "v"])
     return file
 
 
+def in_blocks(cells: DataFrame) -> DataFrame:
+    """Deal the vectors and the queries of large cells into blocks; each query meets each vector in one block.
+
+    There is one size for each axis of each table, whatever the number of vectors, so the sizes are broadcast.
+    """
+    cell = ["dim", "tab", "axis"]
+    sizes = cells.groupBy(*cell).agg(F.ceil(F.count_if(~F.col("query")) / BLOCK_ROWS).alias("x"),
+                                     F.ceil(F.count_if("query") / BLOCK_QUERIES).alias("q"))
+    sizes = sizes.select(*cell, F.greatest("x", F.lit(1)).alias("x"), F.greatest("q", F.lit(1)).alias("q"))
+
+    def numbers(count: str, whole: F.Column) -> F.Column:
+        return F.when(whole, F.sequence(F.lit(0).cast("long"), F.col(count) - 1)).otherwise(F.array(F.pmod(F.xxhash64("id"), count)))
+
+    dealt = cells.join(F.broadcast(sizes), cell)
+    dealt = dealt.withColumn("x", F.explode(numbers("x", F.col("query")))).withColumn("q", F.explode(numbers("q", ~F.col("query"))))
+    return dealt.select(*cell, F.col("x").alias("block"), F.col("q").alias("query_block"), "query", "id", "v")
+
+
 def _ranked(k: int):
-    """The best ``k`` vectors of a cell for each of its queries."""
+    """The best ``k`` vectors of a block for each of its queries."""
     def rank(cell: pa.Table) -> pa.Table:
         found, asked = cell.filter(pc.invert(cell["query"])), cell.filter(cell["query"])
         if not len(found) or not len(asked):
@@ -96,11 +113,9 @@ def nearest_neighbours(vectors: DataFrame, work: WorkTables, is_query: F.Column,
     rows = vectors.select("vec_id", is_query.alias("asks"), v.alias("v")).filter(usable)
     classes = work.write(rows.groupBy("v").agg(F.min("vec_id").alias("id"), F.max("asks").alias("asks")), "classes")
     members = work.write(rows.join(classes.select("v", "id"), "v").select("id", "vec_id", "asks"), "members")
-    blocks = 1 + classes.count() // (BLOCK_ROWS * 64)
 
-    cells = classes.mapInArrow(_filed(tables, probes, blocks),
-                               "dim int, tab int, axis int, block int, query boolean, id long, v array<float>")
-    found = (cells.groupBy("dim", "tab", "axis", "block").applyInArrow(_ranked(k + 1), "q long, id long, score double")
+    cells = in_blocks(classes.mapInArrow(_filed(tables, probes), "dim int, tab int, axis int, query boolean, id long, v array<float>"))
+    found = (cells.groupBy("dim", "tab", "axis", "block", "query_block").applyInArrow(_ranked(k + 1), "q long, id long, score double")
              .groupBy("q", "id").agg(F.max("score").alias("score")))
     best = Window.partitionBy("q").orderBy(F.desc("score"), "id")
     found = found.withColumn("r", F.row_number().over(best)).filter(F.col("r") <= k + 1)

@@ -226,6 +226,19 @@ def test_neighbours_reach_nine_tenths_of_the_true_ones(spark, work):
     assert (got.groupby("query_id").size() == 10).all() and set(got.query_id) == set(range(0, 1500, 20))
 
 
+def test_large_cells_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 64)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 32)
+    cells = spark.createDataFrame([(1, 0, 0, i >= 500, i % 500, [1.0]) for i in range(620)],
+                                  "dim int, tab int, axis int, query boolean, id long, v array<float>")
+    met = []
+    for _, block in neighbours.in_blocks(cells).toPandas().groupby(["block", "query_block"]):
+        rows, queries = block[~block["query"]].id, block[block["query"]].id
+        assert len(rows) < 128 and len(queries) < 64
+        met += [(q, x) for q in queries for x in rows]
+    assert sorted(met) == [(q, x) for q in range(120) for x in range(500)]
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(2)
     make = {"aa": "ka ro mi ta su".split(), "bb": "sch ung ein ver ß".split()}  # made-up syllables
