@@ -25,7 +25,7 @@ from leadsmith.llm.words import mix, pieces, prefix_hash, span_hash, split_words
 from leadsmith.session import WorkTables
 
 FIT_ROWS = 20_000
-MOST_CANDIDATES, MOST_VOTERS = 20_000, 400
+MOST_VOTERS = 400
 LEAST_TOXIC = 4              # a voter must fire in so many toxic texts
 PREFIXES = (4, 5, 6, 7, 8, 10)  # bytes that pattern voters compare
 LABEL_TRUST = 0.97           # how far the label model trusts a given label
@@ -72,14 +72,12 @@ def text_terms(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.nda
     return row[new], term[new]
 
 
-def _term_counts(known: np.ndarray | None):
-    """In how many texts each term stands; only ``known`` ones if given."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in pieces(whole, "text"):
-                terms, counts = np.unique(text_terms(batch["text"], known)[1], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(counts)], ["term", "n"])
-    return count
+def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts each term stands."""
+    for whole in batches:
+        for batch in pieces(whole, "text"):
+            terms, counts = np.unique(text_terms(batch["text"])[1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(counts)], ["term", "n"])
 
 
 def _votes(known: np.ndarray):
@@ -154,21 +152,19 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) ->
 
 
 def _fit_sample(sample: DataFrame) -> Classifier:
-    def counted(label: int, known: np.ndarray | None = None) -> DataFrame:
-        return sample.filter(F.col("toxic") == label).mapInArrow(_term_counts(known), "term long, n long").groupBy(
-            "term").agg(F.sum("n").alias("n"))
+    def counted(label: int, name: str) -> DataFrame:
+        return sample.filter(F.col("toxic") == label).mapInArrow(_term_counts, "term long, n long").groupBy(
+            "term").agg(F.sum("n").alias(name))
 
     # Voters: the terms that tell toxic texts best, by their log odds with half a text added on each side.
-    toxic = counted(1).filter(F.col("n") >= LEAST_TOXIC).orderBy(F.desc("n"), "term").limit(MOST_CANDIDATES).toPandas()
-    terms = np.sort(toxic["term"].to_numpy(np.int64).view(np.uint64))
-    if not len(terms):
-        return Classifier(terms, np.zeros(0), -30.0)
-    clean = counted(0, terms).toPandas()
     sizes = dict(sample.groupBy("toxic").count().collect())
-    table = toxic.merge(clean, "left", "term", suffixes=("", "_clean")).fillna({"n_clean": 0})
-    odds = (np.log((table["n"] + 0.5) / (sizes[1] + 1)) - np.log((table["n_clean"] + 0.5) / (sizes.get(0, 0) + 1))).to_numpy()
-    order = np.lexsort((table["term"], -odds * np.sqrt(table["n"])))[:MOST_VOTERS]
-    voters = np.sort(table["term"].to_numpy(np.int64)[order[odds[order] > 1]].view(np.uint64))
+    odds = (F.log((F.col("n") + 0.5) / (sizes.get(1, 0) + 1))
+            - F.log((F.coalesce("n_clean", F.lit(0)) + 0.5) / (sizes.get(0, 0) + 1)))
+    table = (counted(1, "n").filter(F.col("n") >= LEAST_TOXIC).join(counted(0, "n_clean"), "term", "left")
+             .select("term", "n", odds.alias("odds")).orderBy(F.desc(F.col("odds") * F.sqrt("n")), "term").limit(MOST_VOTERS).toPandas())
+    if not len(table):
+        return Classifier(np.zeros(0, np.uint64), np.zeros(0), -30.0)
+    voters = np.sort(table["term"][table["odds"] > 1].to_numpy(np.int64).view(np.uint64))
     if not len(voters):
         return Classifier(voters, np.zeros(0), float(np.log(sizes[1] / max(sizes.get(0, 0), 1))))
 

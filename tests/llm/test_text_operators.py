@@ -262,6 +262,14 @@ def test_toxic_words_are_learned(spark):
     assert toxicity.score_toxicity(odd, none).filter("predicted = 1").isEmpty()
 
 
+def test_rare_toxic_words_are_learned_among_many_common_ones(spark):
+    rng = random.Random(5)  # "grumblefoo" stands for an insult; it is made up for this test
+    common = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=11)) for _ in range(5000))
+    rows = [(i, common + " grumblefoo" * (i < 6), int(i < 12)) for i in range(24)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert len(toxicity.fit_classifier(table.drop("toxic"), table.drop("text")).terms) == 7  # the word and six beginnings
+
+
 def test_components_of_a_long_chain(spark, work):
     links = spark.range(1, 300).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b")).repartition(7)
     assert {tuple(r) for r in components(links, work).collect()} == {(i, 0) for i in range(300)}
