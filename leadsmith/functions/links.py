@@ -8,19 +8,15 @@ from pyspark.sql import functions as F
 from leadsmith.functions.text import _c
 
 
-# One JSON object and nothing else; its values may be strings, numbers, words, or flat lists and objects.
-_STRING = r'"(?:[^"\\]|\\.)*"'
-_MEMBER = rf'{_STRING}\s*:\s*(?:{_STRING}|-?\d[\d.eE+-]*|true|false|null|\[[^\[\]]*\]|\{{[^{{}}]*\}})'
-JSON_OBJECT = rf'^\s*\{{\s*(?:{_MEMBER}\s*(?:,\s*{_MEMBER}\s*)*)?\}}\s*$'
-
-
 def decode_pjlb(col, base_url: str) -> Column:
     """JSON attribute -> ``url`` key -> base64 -> UTF-8, prefixed by ``base_url``; any failure gives ``''``.
 
     Like a lenient base64 decoder, characters outside the base64 alphabet are skipped, but the
-    remaining text must be correctly padded.
+    remaining text must be correctly padded.  The attribute is parsed inside a frame whose last member is
+    read back: the JSON parser stops at the end of a value, and text behind it must not pass unseen.
     """
-    raw = F.when(_c(col).rlike(JSON_OBJECT), F.get_json_object(_c(col), "$.url"))
+    framed = F.try_parse_json(F.concat(F.lit('{"value":'), _c(col), F.lit(',"end":1}')))
+    raw = F.when(F.try_variant_get(framed, "$.end", "int") == 1, F.try_variant_get(framed, "$.value.url", "string"))
     b64 = F.regexp_replace(raw, r"[^A-Za-z0-9+/=]", "")
     well_formed = (F.length(b64) % 4 == 0) & b64.rlike(r"^[A-Za-z0-9+/]*={0,2}$")
     decoded = F.try_validate_utf8(F.try_to_binary(b64, F.lit("base64")).cast("string"))

@@ -1,5 +1,7 @@
 """Golden values for the Column expressions (inputs invented in the shapes the pages use)."""
 
+import base64
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -115,6 +117,22 @@ LINKS = [
 ]
 
 
+# A link of 200,000 characters, and what it is encoded as.
+LONG_PATH = "/pros/" + "4" * 199_994
+LONG_LINK = base64.b64encode(LONG_PATH.encode()).decode()
+
+
+def test_decode_long_and_nested_links(spark):
+    link = '"url":"L3Byb3MvNDI="'
+    cases = [
+        ('{"url":"%s"}' % LONG_LINK, LONG_PATH), ('{"a":{"b":{"c":[{"d":1}]}},%s}' % link, "/pros/42"),
+        ("{'url':'L3Byb3MvNDI='}", None), ("{%s} more" % link, None), ("{%s}}" % link, None),
+        ('{%s},"end":1' % link, None), ("[{%s}]" % link, None), ('{"in":{%s}}' % link, None),
+    ]
+    got = _apply(spark, [attribute for attribute, _ in cases], lambda c: LF.decode_pjlb(c, "https://annuaire.example"))
+    assert got == ["https://annuaire.example" + path if path else "" for _, path in cases]
+
+
 def test_decode_pjlb(spark):
     got = _apply(spark, [s for s, _ in LINKS], lambda c: LF.decode_pjlb(c, "https://annuaire.example"))
     assert got == [e for _, e in LINKS]
