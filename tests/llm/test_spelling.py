@@ -36,6 +36,7 @@ def test_variants_equal_all_pairs(spark, work, ratio):
     words = ["".join(rng.choices("abÀéÿ", k=rng.randint(3, 6))) for _ in range(300)] + ["aaaa", "aaaaa", "aaaaaa", "baaaa"]
     texts = [" ".join(w for w in rng.choices(words, weights=[3 ** (i % 9) for i in range(len(words))], k=200)) for _ in range(90)]
     texts += [None, "", "1 2", "Aaaa,aaaA;AAAAA_aaaaa ÉÉÉÉ ÉÉÉÉ éééé", "x" * 50_000, "x" * 50_000, "x" * 49_999 + "y " + "x" * 49_999 + "y"]
+    texts += [" ".join(["ÿÿÿÿÿ"] * 4000 + ["ÿÿÿÿÿÿ"] * 300 + ["ÿÿÿÿÿÿÿ"] * 20)]  # a form that has a form itself
     docs = spark.createDataFrame([(i, t, "clash", i) for i, t in enumerate(texts)], "doc_id long, text string, word string, n int")
     got = spelling.spelling_variants(docs.repartition(5), work, least_chars=4, ratio=ratio).collect()
     wanted = plain(texts, 4, 2, ratio)
