@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadsmith.llm.words import pieces, prefix_hash, span_hash, text_bytes
@@ -80,7 +80,9 @@ def neighbours(words: DataFrame) -> DataFrame:
     negated ``id``: of equally frequent neighbours it is the one with the smallest id.
     """
     places = words.mapInArrow(_pairs, "before long, after long, id long, n long, kind byte")
-    groups = places.groupBy("before", "after").agg(F.collect_list(F.struct("id", "n", "kind")).alias("g")).filter(F.size("g") > 1)
+    # Most pairs stand alone: counting over sorted rows drops them before any list is built.
+    shared = places.withColumn("rows", F.count("*").over(Window.partitionBy("before", "after"))).filter("rows > 1")
+    groups = shared.groupBy("before", "after").agg(F.collect_list(F.struct("id", "n", "kind")).alias("g"))
 
     # Of a letter that stands several times in a row, only the first one counts as the letter too many.
     def near(x):
