@@ -1,7 +1,10 @@
 """The corpus pipeline: from raw documents to packed training windows.
 
 Each stage takes the session, the rows that the stage before it kept, and the folder of the side tables
-(``labels``, ``benchmark``).  All but the last return rows with the columns of ``documents``.
+(``labels``, ``benchmark``).  All but the last return rows with the columns of ``documents``; further columns stay.
+
+Null, empty and blank texts pass every stage unchanged and are packed as an end token alone.  Of rows that are
+repeated whole, one stays; rows that share a doc_id with different texts all stay.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject; a quarter of the labels stays unseen for tests."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").filter(~held_out())
     model = toxicity.fit_classifier(docs, labels)
-    return toxicity.score_toxicity(docs, model).filter("predicted = 0").select(*docs.columns)
+    return toxicity.without_toxic(docs, model)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,9 +29,15 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest doc_id."""
-    groups = near_duplicates.near_duplicates(docs, WorkTables(spark, "near-duplicates"), percent=80)
-    return docs.join(groups.filter("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates: the one with the smallest doc_id, and it only once."""
+    work = WorkTables(spark, "near-duplicates")
+    groups = work.write(near_duplicates.near_duplicates(docs, work, percent=80), "groups")
+    kept = docs.join(groups.filter("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    repeated = work.write(groups.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(
+        kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).distinct())
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
