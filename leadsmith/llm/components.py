@@ -12,21 +12,27 @@ from pyspark.sql import functions as F
 from leadsmith.session import WorkTables
 
 
+def find(parent: dict[int, int], x: int) -> int:
+    """The root of ``x`` in a union-find forest; a new ``x`` is its own."""
+    while parent.setdefault(x, x) != x:
+        parent[x] = parent[parent[x]]
+        x = parent[x]
+    return x
+
+
+def join(parent: dict[int, int], a: int, b: int) -> None:
+    """Connect ``a`` and ``b``; the smaller root stays."""
+    a, b = find(parent, a), find(parent, b)
+    parent[max(a, b)] = min(a, b)
+
+
 def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The links of a task reduced to (member, root) by union-find; the smaller id becomes the root."""
     parent: dict[int, int] = {}
-
-    def root(x: int) -> int:
-        while parent.setdefault(x, x) != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
     for batch in batches:
         for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-            a, b = root(a), root(b)
-            parent[max(a, b)] = min(a, b)
-    found = np.array([(x, root(x)) for x in parent], np.int64).reshape(-1, 2)
+            join(parent, a, b)
+    found = np.array([(x, find(parent, x)) for x in parent], np.int64).reshape(-1, 2)
     found = found[found[:, 0] != found[:, 1]]
     for k in range(0, len(found), 10_000):
         yield pa.RecordBatch.from_arrays([pa.array(found[k: k + 10_000, c]) for c in (0, 1)], ["a", "b"])

@@ -117,8 +117,10 @@ def identify(docs: DataFrame, langs: list[str], products: np.ndarray) -> DataFra
     """Add ``lang_pred`` and ``score`` to ``docs`` (``text`` is read and dropped).
 
     ``lang_pred`` is the language with the largest cosine, ``score`` its share between 0 and 1.  Texts that
-    are null or have no letter get ``und`` and 0, as all texts do when no language was learned.
+    are null or have no letter get ``und`` and 0, as all texts do when no language was learned.  Earlier columns
+    of these names are replaced.
     """
+    docs = docs.drop("lang_pred", "score")
     names = pa.array([*langs, "und"])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,22 +11,25 @@ line may hold it need few keys; a banded bit-parallel edit distance decides.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from leadsmith.llm.components import components
-from leadsmith.llm.words import SLICE_BYTES, mix, pieces, prefix_hash, span_hash
+from leadsmith.llm.components import components, find, join
+from leadsmith.llm.words import BASE, SLICE_BYTES, mix, pieces, powers
 from leadsmith.session import WorkTables
 
 LEAST_CHARS = 20          # shorter lines are alike by chance; only equal ones count
 EDIT_CHARS = 20           # one edit is allowed for so many characters
 MOST_EDITS = 6            # and no more than these
 LEAST_KEY_CHARS = 12
+FEW = 24                  # so many lines are compared without sorting out pairs first
+BLOCK = 512               # lines under one key that are compared at once, on either side
+MASK = (1 << 64) - 1
 COMMON_IN = 10            # documents that make a line boilerplate
 COPY_SHARE = 0.9          # documents with so much of their text in the same such lines are copies of each other
 
@@ -63,13 +66,26 @@ def _code_points(lines: list[str], most: int) -> tuple[np.ndarray, np.ndarray]:
     return data, np.cumsum([0, *(len(line) + most + 1 for line in lines)])[:-1]
 
 
+def _least_ahead(rows: np.ndarray, width: int) -> np.ndarray:
+    """The minimum of every ``width`` neighbours in each row."""
+    have = 1
+    while have < width:
+        step = min(have, width - have)
+        rows = np.minimum(rows[:, :-step], rows[:, step:])
+        have += step
+    return rows
+
+
 def segment_keys(lines: list[str], most: int) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
     """``(line number, key)`` of the keys that lines are filed under, and of further ones to look under.
 
     Of two similar lines, the longer one has a key (of either kind) under which the other one is filed.
     """
     data, starts = _code_points(lines, most)
-    run, lengths, bounds = prefix_hash(data.view(np.uint8)), np.array([len(line) for line in lines], np.int64), length_classes(most)
+    lengths, bounds = np.array([len(line) for line in lines], np.int64), length_classes(most)
+    run = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(mix(data.astype(np.uint64) + np.uint64(1)) * powers("up", BASE, len(data)), out=run[1:])
+    down = powers("down", pow(BASE, -1, 2**64), len(run))
     own = np.searchsorted(bounds, lengths, "right") - 1
     filed, asked = [], []
     for c in np.union1d(own, own - 1):
@@ -82,8 +98,8 @@ def segment_keys(lines: list[str], most: int) -> tuple[tuple[np.ndarray, np.ndar
             begin, end = (int(bounds[c]) * k // (edits + 1) for k in (i, i + 1))
             size = max(min(end - begin, LEAST_KEY_CHARS), (end - begin) // 2)
             back = min(i, edits - i)  # the segment stands up to ``back`` places earlier and ``i`` places later
-            first = 4 * (starts[at][:, None] + begin - back + np.arange(back + i + end - begin - size + 1))
-            found = sliding_window_view(span_hash(run, first, first + 4 * size), end - begin - size + 1, axis=1).min(axis=2)
+            first = starts[at][:, None] + begin - back + np.arange(back + i + end - begin - size + 1)
+            found = _least_ahead((run[first + size] - run[first]) * down[first], end - begin - size + 1)
             keys = mix(found + np.uint64((int(bounds[c]) << 5) + i))
             new = np.ones(keys.shape, bool)
             new[:, 1:] = keys[:, 1:] != keys[:, :-1]
@@ -111,46 +127,52 @@ def _lists(rows: np.ndarray, keys: np.ndarray, count: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[order].view(np.int64)))
 
 
+def code_points(line: str) -> int:
+    """The line as one number of 32 bits a character, the first character lowest."""
+    return int.from_bytes(line.encode("utf-32-le", "surrogatepass"), "little")
+
+
 def within_edits(a: str, b: str, edits: int) -> bool:
     """Whether at most ``edits`` insertions, deletions and substitutions turn ``a`` into ``b``.
 
-    For each number of errors a few bits say which diagonals near the main one can be reached.
+    Only the diagonals near the main one are walked, each as far as so many errors reach.  Where the lines
+    differ along a diagonal is a pattern of bits, so a stretch of equal characters is passed in one step.
     """
-    if abs(len(a) - len(b)) > edits:
+    size, other = len(a), len(b)
+    last = other - size
+    if abs(last) > edits:
         return False
-    places: dict[str, int] = {}
-    for j, c in enumerate(b):
-        places[c] = places.get(c, 0) | 1 << j + edits
-    band = (1 << 2 * edits + 1) - 1
-    reach = [((1 << e + 1) - 1) << edits for e in range(edits + 1)]
-    for i, c in enumerate(a):
-        equal, before, new = places.get(c, 0) >> i & band, 0, []
-        for e, now in enumerate(reach):
-            bits = now & equal
-            if e:
-                bits |= before | before >> 1 | new[-1] << 1
-            before = now
-            new.append(bits & band)
-        reach = new
-        if not reach[-1]:
-            return False
-    return bool(reach[-1] >> len(b) - len(a) + edits & 1)
+    x, y = code_points(a), code_points(b)
+    differ: dict[int, int] = {}
+    reach = {0: 0}
+    for errors in range(edits + 1):
+        if errors:
+            reach = {d: max(reach.get(d, -2) + 1, reach.get(d - 1, -1), reach.get(d + 1, -2) + 1) for d in range(-errors, errors + 1)}
+        for d, at in reach.items():
+            end = min(size, other - d)
+            if 0 <= at < end:
+                if d not in differ:
+                    differ[d] = x ^ (y >> 32 * d if d >= 0 else y << -32 * d)
+                ahead = differ[d] >> 32 * at
+                reach[d] = min(end, at + ((ahead & -ahead).bit_length() - 1) // 32) if ahead else end
+        if reach.get(last, -1) >= size:
+            return True
+    return False
 
 
 def _lines(edits: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in pieces(whole, "text", SLICE_BYTES // 5):
+            for batch in pieces(whole, "text", SLICE_BYTES // 2):
                 out = [(line, doc_id, no) for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True)
                        for line, no in _different(text).items()]
                 if not out:
                     continue
                 lines, doc_ids, numbers = (list(c) for c in zip(*out, strict=True))
-                filed, asked = segment_keys(lines, edits)
+                rows, keys = (np.concatenate(c) for c in zip(*segment_keys(lines, edits), strict=True))
                 yield pa.RecordBatch.from_arrays(
                     [*(pa.array(c, pa.int64()) for c in ([line_id(x) for x in lines], doc_ids, numbers, [len(x) for x in lines])),
-                     pa.array(letter_parity(lines, edits)), _lists(*filed, len(lines)), _lists(*asked, len(lines))],
-                    ["line", "doc_id", "line_no", "chars", "parity", "filed", "asked"])
+                     _lists(rows, keys, len(lines))], ["line", "doc_id", "line_no", "chars", "keys"])
     return read
 
 
@@ -165,18 +187,75 @@ def _different(text: str | None) -> dict[str, int]:
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        # Of several rows with one doc_id, another one may have the line, so a line number may be missing here.
         found = [(line_id(line), line) for text, numbers in zip(batch["text"].to_pylist(), batch["numbers"].to_pylist(), strict=True)
-                 for lines in [lines_of(text)] for line in (lines[n] for n in numbers)]
+                 for lines in [lines_of(text)] for line in (lines[n] for n in numbers if n < len(lines))]
         yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.string())],
                                          ["line", "words"])
 
 
-def _close(edits: int):
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = [within_edits(x, y, edits_for(min(len(x), len(y)), edits)) for x, y in zip(batch["x"].to_pylist(), batch["y"].to_pylist(), strict=True)]
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-    return check
+class Line(NamedTuple):
+    """A line as a block of lines under one key compares it."""
+
+    line: int
+    part: int
+    keys: frozenset[int]
+    bits: int
+    words: str
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[tuple[tuple[int, int, int], list[Line]]]:
+    """``(key, i, j)`` and the lines of each block; rows are sorted by these three."""
+    held, of = [], None
+    for batch in batches:
+        ids = np.stack([batch[c].to_numpy() for c in ("key", "i", "j")])
+        words = batch["words"].to_pylist()
+        rows = [Line(*r) for r in zip(batch["line"].to_pylist(), batch["part"].to_pylist(), map(frozenset, batch["keys"].to_pylist()),
+                                      letter_parity(words, edits).tolist(), words, strict=True)] if words else []
+        starts = [0, *(np.flatnonzero((ids[:, 1:] != ids[:, :-1]).any(axis=0)) + 1).tolist(), len(rows)]
+        for begin, end in zip(starts, starts[1:], strict=False):
+            if begin < end:
+                this = tuple(ids[:, begin].tolist())
+                if held and this != of:
+                    yield of, held
+                    held = []
+                of = this
+                held += rows[begin:end]
+    if held:
+        yield of, held
+
+
+def _likely(key: int, lines: list[Line], edits: int) -> np.ndarray:
+    """Which pairs of a block's lines need a look: their letters fit, and they share no smaller key."""
+    parity, allowed = np.array([x.bits for x in lines], np.int64), np.array([edits_for(len(x.words), edits) for x in lines])
+    likely = np.bitwise_count((parity[:, None] ^ parity).view(np.uint64)) <= 2 * np.minimum(allowed[:, None], allowed)
+    of, smaller = np.array([(n, k) for n, x in enumerate(lines) for k in x.keys if k < key], np.int64).reshape(-1, 2).T
+    _, column, count = np.unique(smaller, return_inverse=True, return_counts=True)
+    met = np.zeros((len(lines), len(count)), np.float32)
+    met[of, column] = 1
+    met = met[:, count > 1]
+    return likely & (met @ met.T == 0)
+
+
+def _links(edits: int):
+    """For each line of a block with links there: their number, and the smallest line it is connected with."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (key, i, j), lines in _blocks(batches, edits):
+            likely = _likely(key, lines, edits) if len(lines) > FEW else None
+            links: dict[int, int] = {}
+            root: dict[int, int] = {}
+            for n, x in enumerate(lines):
+                for y in lines[n + 1:] if likely is None else [lines[m] for m in (np.flatnonzero(likely[n, n + 1:]) + n + 1).tolist()]:
+                    if ((x.bits ^ y.bits) & MASK).bit_count() > 2 * edits or i != j and x.part == y.part:
+                        continue
+                    # Lines that share several keys are compared under the smallest one.
+                    if min(x.keys & y.keys) == key and within_edits(x.words, y.words, edits_for(min(len(x.words), len(y.words)), edits)):
+                        links[x.line], links[y.line] = links.get(x.line, 0) + 1, links.get(y.line, 0) + 1
+                        join(root, x.line, y.line)
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (
+                    list(links), [find(root, x) for x in links], list(links.values()))], ["line", "root", "links"])
+    return compare
 
 
 def similar_lines(docs: DataFrame, work: WorkTables, edits: int = MOST_EDITS) -> tuple[DataFrame, DataFrame]:
@@ -188,32 +267,36 @@ def similar_lines(docs: DataFrame, work: WorkTables, edits: int = MOST_EDITS) ->
     characters of the shorter line, and within ``edits``) and ``class_id`` (the smallest ``line`` it is
     connected with).  The second has ``line``, ``doc_id``, ``line_no`` and ``chars`` once for each line and
     document.  Null and empty texts have no lines; rows without doc_id are left out.
+
+    Lines that share a key are compared in blocks of bounded size, which give counts and connections and no
+    pairs.  The comparisons under a key grow with the square of the different lines that share it.
     """
     docs = docs.select("doc_id", "text").filter("doc_id is not null")
-    places = work.write(docs.mapInArrow(
-        _lines(edits), "line long, doc_id long, line_no long, chars long, parity long, filed array<long>, asked array<long>"), "places")
+    places = work.write(docs.mapInArrow(_lines(edits), "line long, doc_id long, line_no long, chars long, keys array<long>"), "places")
     first = places.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("documents"),
                                        F.max("chars").alias("chars"))
     lines = work.write(first, "lines")
-    keys = places.join(lines.select("line", "first"), "line").filter(
-        (F.col("doc_id") == F.col("first.doc_id")) & (F.col("line_no") == F.col("first.line_no")))
-    filed = keys.select(F.col("line").alias("a"), F.col("parity").alias("pa"), F.explode("filed").alias("key"))
-    asked = keys.select(F.col("line").alias("b"), F.col("parity").alias("pb"), F.explode(F.concat(
-        F.transform("filed", lambda k: F.struct(k.alias("key"), F.lit(True).alias("own"))),
-        F.transform("asked", lambda k: F.struct(k.alias("key"), F.lit(False).alias("own"))))).alias("k")).select("b", "pb", "k.*")
-    may = (F.col("a") < F.col("b")) | ((F.col("a") > F.col("b")) & ~F.col("own"))
-    may &= F.bit_count(F.col("pa").bitwiseXOR(F.col("pb"))) <= 2 * edits
-    pairs = work.write(filed.join(asked, "key").filter(may).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(lines, "line")
-    wanted = wanted.groupBy("first.doc_id").agg(F.collect_set("first.line_no").alias("numbers"))
+
+    # Most keys have a single row; only the others are looked at again, now by different lines.
+    entries = places.select("line", F.explode("keys").alias("key"))
+    repeated = entries.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
+    shared = work.write(entries.join(repeated, "key").distinct(), "shared")
+    sizes = shared.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    members = work.write(shared.join(sizes, "key"), "members")
+    own = members.groupBy("line").agg(F.collect_list("key").alias("keys"))
+
+    wanted = work.write(own.join(lines, "line").groupBy("first.doc_id").agg(F.collect_set("first.line_no").alias("numbers")), "wanted")
     texts = work.write(docs.join(wanted.hint("merge"), "doc_id").select("text", "numbers").mapInArrow(
-        _texts, "line long, words string").dropDuplicates(["line"]), "texts")
-    links = work.write(pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").select("a", "b", "x", "y")
-                       .mapInArrow(_close(edits), "a long, b long"), "links")
-    degree = links.select(F.explode(F.array("a", "b")).alias("line")).groupBy("line").agg(F.count("*").alias("links"))
-    classes = components(links, work).toDF("line", "class_id")
+        _texts, "line long, words string").dropDuplicates(["line"]).join(own, "line"), "texts")
+    parts = F.ceil(F.col("n") / BLOCK).cast("int")
+    blocks = members.withColumn("part", F.pmod(F.xxhash64("line"), parts).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), parts - 1))).select(
+        "key", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "part", "line")
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # small rows, much work: not to be merged
+    links = work.write(blocks.join(texts, "line").repartition(tasks, "key", "i", "j").sortWithinPartitions("key", "i", "j")
+                       .mapInArrow(_links(edits), "line long, root long, links long"), "links")
+    degree = links.groupBy("line").agg(F.sum("links").alias("links"))
+    classes = components(links.select(F.col("line").alias("a"), F.col("root").alias("b")), work).toDF("line", "class_id")
     out = (lines.join(degree, "line", "left").join(classes, "line", "left")
            .select("line", "first.doc_id", "first.line_no", "chars", "documents", F.coalesce("links", F.lit(0)).alias("links"),
                    F.coalesce("class_id", "line").alias("class_id")))

@@ -177,14 +177,23 @@ def _fit_sample(sample: DataFrame) -> Classifier:
     return Classifier(voters, weights, bias)
 
 
+def _scores(texts: pa.Array, model: Classifier) -> np.ndarray:
+    row, term = text_terms(texts, model.terms)
+    sums = np.bincount(row, model.weights[np.searchsorted(model.terms, term)], len(texts)) + model.bias
+    return 1 / (1 + np.exp(-np.clip(sums, -30, 30)))
+
+
 def score_toxicity(docs: DataFrame, model: Classifier) -> DataFrame:
-    """Add ``score`` (0 to 1) and ``predicted`` (1 from 0.3 on) to ``docs``; ``text`` may be null or empty."""
+    """Add ``score`` (0 to 1) and ``predicted`` (1 from 0.3 on) to ``docs``; ``text`` may be null or empty.
+
+    Earlier columns of these names are replaced.
+    """
+    docs = docs.drop("score", "predicted")
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in pieces(whole, "text"):
-                row, term = text_terms(batch["text"], model.terms)
-                sums = np.bincount(row, model.weights[np.searchsorted(model.terms, term)], batch.num_rows) + model.bias
-                scores = 1 / (1 + np.exp(-np.clip(sums, -30, 30)))
+                scores = _scores(batch["text"], model)
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns, pa.array(scores), pa.array((scores >= THRESHOLD).astype(np.int32))],
                     [*batch.schema.names, "score", "predicted"])
@@ -193,6 +202,16 @@ def score_toxicity(docs: DataFrame, model: Classifier) -> DataFrame:
     return docs.mapInArrow(score, f"{kept}, score double, predicted int")
 
 
+def without_toxic(docs: DataFrame, model: Classifier) -> DataFrame:
+    """The rows of ``docs`` whose score is below 0.3, with all their columns."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in pieces(whole, "text"):
+                yield batch.filter(pa.array(_scores(batch["text"], model) < THRESHOLD))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learned from labelled ones that are not held out."""
     docs = spark.read.parquet(f"{root}/documents.parquet")

@@ -78,7 +78,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _power(name: str, base: int, n: int) -> np.ndarray:
+def powers(name: str, base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base`` modulo 2**64, kept under ``name`` for the next call."""
     have = _powers.get(name)
     if have is None or len(have) < n:
         steps = np.full(max(n, SLICE_BYTES + (1 << 16)), base, np.uint64)
@@ -92,13 +93,13 @@ def _power(name: str, base: int, n: int) -> np.ndarray:
 def prefix_hash(data: np.ndarray) -> np.ndarray:
     """Running polynomial hash of ``data``; ``span_hash`` reads the hash of any stretch from it."""
     run = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_CODES[data] * _power("up", BASE, len(data)), out=run[1:])
+    np.cumsum(BYTE_CODES[data] * powers("up", BASE, len(data)), out=run[1:])
     return run
 
 
 def span_hash(run: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hash of the bytes from each start to each end, the same wherever they stand."""
-    down = _power("down", pow(BASE, -1, 2**64), len(run))
+    down = powers("down", pow(BASE, -1, 2**64), len(run))
     return mix((run[ends] - run[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
