@@ -109,19 +109,18 @@ def derive_lookup_keys(legal: DataFrame, profile: SiteProfile = DEFAULT_PROFILE)
         .otherwise(F.lit("")))
 
 
-def latest_company_urls(search_pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+def latest_company_urls(resolved: DataFrame) -> DataFrame:
     """Per lookup key: the company URL of its latest search capture (partially aggregated ``max_by``)."""
-    resolved = resolve_company_url(search_pages, profile)
     return resolved.groupBy("lookup_key").agg(F.max_by("company_url", "fetched_at").alias("company_url"))
 
 
-def attach_officers(company_urls: DataFrame, company_pages: DataFrame) -> DataFrame:
-    """Add to each ``(lookup_key, company_url)`` the merged officer list of the page with that url.
+def attach_officers(company_urls: DataFrame, merged: DataFrame) -> DataFrame:
+    """Add to each ``(lookup_key, company_url)`` the merged officer list of the company page with that url.
 
     Company pages are unique per url, so the join cannot fan out; keys without a url get a unique,
     never-matching join key instead of piling up on the empty one.
     """
-    officers = extract_officers(company_pages).select(F.col("url").alias("_k"), F.col("officer_text").alias("officer"))
+    officers = merged.select(F.col("url").alias("_k"), F.col("officer_text").alias("officer"))
     keyed = company_urls.withColumn("_k", join_key(F.col("company_url"), F.col("lookup_key")))
     return keyed.join(officers, "_k", "left").select(
         "lookup_key", "company_url", F.coalesce("officer", F.lit("")).alias("officer"))
@@ -130,7 +129,7 @@ def attach_officers(company_urls: DataFrame, company_pages: DataFrame) -> DataFr
 def lookup_officers(search_pages: DataFrame, company_pages: DataFrame,
                     profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Per lookup key: the company URL of its latest search capture and that page's officer list."""
-    return attach_officers(latest_company_urls(search_pages, profile), company_pages)
+    return attach_officers(latest_company_urls(resolve_company_url(search_pages, profile)), extract_officers(company_pages))
 
 
 def officer_enrichment(leads: DataFrame, lookups: DataFrame,

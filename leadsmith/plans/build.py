@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadsmith.operators import cleaning, ledger, legal, listings, officers
+from leadsmith.plans.parsed import parse, parsed_table
 from leadsmith.profile import DEFAULT_PROFILE, LEAD_FIELDS, RAW_FIELDS, SiteProfile
 from leadsmith.session import write_through
 from leadsmith.sources import lists, pages, store
@@ -40,7 +41,10 @@ BUILD_COLUMNS = ["dept", "sector", "sector_slug", "page_no", "card_pos"] + list(
 
 @dataclass
 class Captures:
-    """The captured-page tables and run-state tables one run reads."""
+    """The captured-page tables and run-state tables one run reads.
+
+    The page tables hold pages as captured, or the rows that ``parsed.parse`` makes of them.
+    """
 
     listing: DataFrame
     detail: DataFrame
@@ -51,16 +55,19 @@ class Captures:
     ledger_events: DataFrame
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, root: str, ledger_paths=()) -> "Captures":
-        """Tables named ``<name>.parquet`` inside ``root``; extra ledger tables are appended records."""
+    def from_folder(cls, spark: SparkSession, root: str, ledger_paths=(), parsed: str | None = None) -> "Captures":
+        """Tables named ``<name>.parquet`` inside ``root``; extra ledger tables are appended records.
+
+        With ``parsed``, a folder that keeps parsed pages between runs, only new page files are parsed.
+        """
+        def read(kind: str) -> DataFrame:
+            return parsed_table(spark, root, kind, parsed) if parsed else pages.read_table(spark, root, kind)
+
         events = ledger.read_ledger_table(spark, pages.table_path(root, "ledger_events"))
         for p in ledger_paths:
             events = events.unionByName(ledger.read_ledger_table(spark, p))
         return cls(
-            listing=pages.read_table(spark, root, "listing"),
-            detail=pages.read_table(spark, root, "detail"),
-            search=pages.read_table(spark, root, "search"),
-            company=pages.read_table(spark, root, "company"),
+            listing=read("listing"), detail=read("detail"), search=read("search"), company=read("company"),
             dept_lines=lists.read_line_table(spark, pages.table_path(root, "dept_lines"), "int"),
             sector_lines=lists.read_line_table(spark, pages.table_path(root, "sector_lines"), "long"),
             ledger_events=events,
@@ -110,7 +117,7 @@ def listing_stage(listing_pages: DataFrame, profile: SiteProfile = DEFAULT_PROFI
     and the per-unit chain are written once to the shared work folder: the chain, the reachable
     pages and the unit gate all read them, so each page is parsed exactly once.
     """
-    parsed = listings.parse_listings(listing_pages, profile)
+    parsed = parse(listing_pages, "listing", profile)
     if units is not None:
         parsed = parsed.join(units.select(*UNIT).distinct(), UNIT, "left_semi")
     latest = write_through(listings.latest_listing_pages(parsed), "latest-pages")
@@ -132,13 +139,13 @@ def scrape_listings(c: Captures, profile: SiteProfile = DEFAULT_PROFILE, retry_f
 
 def legal_table(c: Captures) -> DataFrame:
     """One row per stripped detail url with the legal fields of its latest capture."""
-    return legal.latest_legal(legal.extract_legal_fields(c.detail))
+    return legal.latest_legal(parse(c.detail, "detail"))
 
 
 def officer_table(c: Captures, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """One row per lookup key: company url and merged officer list, written once to the work folder."""
-    urls = write_through(officers.latest_company_urls(c.search, profile), "company-urls")
-    return write_through(officers.attach_officers(urls, c.company), "officer-table")
+    urls = write_through(officers.latest_company_urls(parse(c.search, "search", profile)), "company-urls")
+    return write_through(officers.attach_officers(urls, parse(c.company, "company")), "officer-table")
 
 
 def lookup_tables(c: Captures, profile: SiteProfile = DEFAULT_PROFILE) -> tuple[DataFrame, DataFrame]:

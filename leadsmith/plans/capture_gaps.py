@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadsmith.functions import ustrip
-from leadsmith.operators import ledger, legal, listings, officers
+from leadsmith.operators import ledger, listings, officers
 from leadsmith.plans.build import UNIT, Captures, listing_stage
+from leadsmith.plans.parsed import parse
 from leadsmith.profile import DEFAULT_PROFILE, SiteProfile
 from leadsmith.session import WorkTables
 
@@ -32,8 +33,8 @@ def linked_pages(c: Captures, profile: SiteProfile = DEFAULT_PROFILE) -> dict[st
         return captures.groupBy(key.alias("page_key")).agg(
             F.max_by(next_key, "fetched_at").alias("next_key"), F.max("fetched_at").alias("fetched_at"))
 
-    keys = officers.derive_lookup_keys(legal.extract_legal_fields(c.detail), profile)
-    companies = officers.resolve_company_url(c.search, profile)
+    keys = officers.derive_lookup_keys(parse(c.detail, "detail"), profile)
+    companies = parse(c.search, "search", profile)
     return {
         "detail": work.write(latest(keys, ustrip("url"), F.col("lookup_key")), "detail"),
         "search": work.write(latest(companies, F.col("lookup_key"), F.col("company_url")), "search"),

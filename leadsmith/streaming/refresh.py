@@ -10,6 +10,8 @@ stream needs no watermark or state.  Per micro-batch (``foreachBatch``):
 3. the remaining units are marked ``in_progress`` in the ledger, built, published (replacing only
    those units) and given their outcome.  A unit that fails is recorded as failed; the others are built.
 
+Captured pages are parsed once: each batch parses only the page files that arrived since the one before.
+
 The checkpoint records which arrivals were handled, so a restart neither loses nor repeats a unit.
 """
 
@@ -38,7 +40,7 @@ def refresh_leads(spark: SparkSession, root: str, arrivals_path: str, run_folder
                   max_files_per_trigger: int | None = None) -> str:
     """Run the refresh stream until every arrival so far is handled; returns the store root.
 
-    All waiting notices are handled in one batch, which reads the page tables once, unless
+    All waiting notices are handled in one batch unless
     ``max_files_per_trigger`` asks for smaller ones.
     """
     store_root, ledger_path = f"{run_folder}/store", f"{run_folder}/ledger"
@@ -46,7 +48,7 @@ def refresh_leads(spark: SparkSession, root: str, arrivals_path: str, run_folder
     store.ensure_store(spark, store_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        c = B.Captures.from_folder(spark, root, ledger_paths=[ledger_path])
+        c = B.Captures.from_folder(spark, root, ledger_paths=[ledger_path], parsed=f"{run_folder}/parsed")
         arrived = batch.select("dept", slugify("sector").alias("sector_slug")).distinct()
         todo = B.pending(c, retry_failed).join(arrived, UNIT, "left_semi")
         todo = WorkTables(spark, "arrived-units").write(todo, "units")

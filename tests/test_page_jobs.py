@@ -243,5 +243,5 @@ def test_latest_search_capture_decides(spark):
          ("987654321", "https://registre.example/recherche?q=987654321", SEARCH_NONE, T0),
          ("987654321", "https://registre.example/recherche?q=987654321", SEARCH_LIST, T0.replace(hour=11))],
         "lookup_key string, final_url string, html string, fetched_at timestamp_ntz")
-    got = {r["lookup_key"]: r["company_url"] for r in officers.latest_company_urls(df).collect()}
+    got = {r["lookup_key"]: r["company_url"] for r in officers.latest_company_urls(officers.resolve_company_url(df)).collect()}
     assert got == {"123456789": "", "987654321": "https://registre.example/entreprise/123456789"}
