@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadsmith.functions import normalize_phone, pick_officer
+from leadsmith.functions import normalize_phone, pick_officer, ustrip
 from leadsmith.operators import cleaning, legal, officers
 from leadsmith.profile import DEFAULT_PROFILE, LEAD_FIELDS, LEAD_HEADERS, LEGAL_FIELDS, SiteProfile
 from leadsmith.session import write_through
@@ -42,25 +42,89 @@ def write_stage_files(exports: DataFrame, path: str, suffix: str = "output_enric
     return staged
 
 
+def with_own_columns(recs: DataFrame, added: Column) -> DataFrame:
+    """Add ``header`` and ``fields``: the file's own columns in order, then the ``added`` ones it lacks.
+
+    ``added`` is an array of lead headers.  Lead fields have their current value where the file first names
+    them; all other columns keep theirs.
+    """
+    header = F.concat("columns", F.filter(added, lambda h: ~F.array_contains("columns", h)))
+    current = F.create_map(*[x for h, c in LEAD_HEADERS for x in (F.lit(h), F.col(c))])
+
+    def value(h: Column, i: Column) -> Column:
+        lead_field = F.when(F.array_position("header", h) == i + 1, F.try_element_at(current, h))
+        return F.coalesce(lead_field, F.get("cells", i), F.lit(""))
+
+    return recs.withColumn("header", header).withColumn("fields", F.transform("header", value))
+
+
+def write_with_own_columns(rows: DataFrame, path: str) -> None:
+    """Write ``(file_id, row_no, header, fields)`` as one CSV file for each input file, in record order.
+
+    A file without rows is not written, and its earlier output stays.
+    """
+    def line(values: str) -> Column:
+        return F.array_join(F.transform(values, lambda x: F.when(
+            x.rlike('[",\r\n]'), F.concat(F.lit('"'), F.replace(x, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(x)), ",")
+
+    heads = rows.groupBy("file_id").agg(F.first("header").alias("header")).select("file_id", F.lit(0).alias("row_no"), line("header").alias("value"))
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = heads.unionByName(rows.select("file_id", "row_no", line("fields").alias("value")))
+    (lines.repartition(slices, "file_id").sortWithinPartitions("file_id", "row_no").select("file_id", "value")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_id").text(path))
+
+
+def _headers(*fields: str) -> Column:
+    return F.array(*[F.lit(h) for h, c in LEAD_HEADERS if c in fields]).cast("array<string>")
+
+
 def enrich_lead_files(exports: DataFrame, captures, path: str, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Enrich-only run: legal fields by detail link, then officers by lookup key; row count unchanged.
 
-    Writes the enriched file (input fields + legal fields) and then the final file (+ officer) per
-    input file.
+    Writes the enriched file (the input's columns and the legal ones) and then the final file (with the
+    officer) for each input file.  Legal columns that a file has already keep their values in records without
+    a detail link.
     """
     from leadsmith.plans.build import legal_table, officer_table
 
-    recs = write_through(read_lead_files(exports_ending(exports, "input.csv")).drop(*LEGAL_FIELDS, "officer"),
+    recs = write_through(read_lead_files(exports_ending(exports, "input.csv"), cells=True).drop(*LEGAL_FIELDS, "officer"),
                          "input-records")
     legal_rows = write_through(legal_table(captures), "legal-table")
     with_legal = write_through(legal.legal_enrichment(recs, legal_rows, salt=FILE_KEY), "enriched-records")
-    final = officers.officer_enrichment(with_legal, officer_table(captures, profile), salt=FILE_KEY)
-    enriched_fields = list(LEAD_FIELDS[:15])
-    _write_french(with_legal, f"{path}/output_enriched", enriched_fields)
-    _write_french(final, f"{path}/output_final", list(LEAD_FIELDS))
+    final = write_through(officers.officer_enrichment(with_legal, officer_table(captures, profile), salt=FILE_KEY), "final-records")
+    linked = ustrip(F.coalesce("detail_url", F.lit(""))) != ""
+    own = {c: F.when(linked, F.col(c)) for c in LEGAL_FIELDS}  # null leaves the file's own value
+    enriched = with_own_columns(with_legal.withColumns({**own, "officer": F.lit(None).cast("string")}), _headers(*LEGAL_FIELDS))
+    write_with_own_columns(enriched, f"{path}/output_enriched")
+    write_with_own_columns(with_own_columns(final.withColumns(own), _headers(*LEGAL_FIELDS, "officer")), f"{path}/output_final")
     return final.select(*FILE_KEY, "name", "detail_url", *LEGAL_FIELDS, "officer")
 
 
+def finish_lead_files(exports: DataFrame, captures, path: str, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Bring lead files of every stage to their clean final form: ``(file_id, row_no, header, fields)``.
+
+    A raw file (``input.csv``) gets legal fields and officers, an enriched one (``output_enriched.csv``)
+    officers, and a final one (``output_final.csv``) neither; other files give nothing.  Then all are cleaned.
+    A file keeps all its columns in order and gets the missing ones behind them.  Legal fields that a raw
+    file has already are replaced, but for records without a detail link.
+    """
+    from leadsmith.plans.build import legal_table, officer_table
+
+    raw, enriched, final = (F.col("path").endswith(end) for end in ("input.csv", "output_enriched.csv", "output_final.csv"))
+    recs = write_through(read_lead_files(exports.filter(raw | enriched | final), cells=True), "lead-records")
+    own = recs.withColumns({"own": F.struct(*LEGAL_FIELDS), "own_officer": F.col("officer")}).drop(*LEGAL_FIELDS, "officer")
+    found = legal.legal_enrichment(own, write_through(legal_table(captures), "legal-table"), salt=FILE_KEY)
+    linked = raw & (ustrip(F.coalesce("detail_url", F.lit(""))) != "")
+    found = found.withColumns({c: F.when(linked, F.col(c)).otherwise(F.col("own")[c]) for c in LEGAL_FIELDS})
+    found = officers.officer_enrichment(found, officer_table(captures, profile), salt=FILE_KEY)
+    found = found.withColumn("officer", F.when(final, F.col("own_officer")).otherwise(F.col("officer")))
+    added = F.when(raw, _headers(*LEGAL_FIELDS, "officer")).when(enriched, _headers("officer")).otherwise(_headers())
+    kept = with_own_columns(cleaning.kept(clean_file_records(found, profile)), added)
+    kept = write_through(kept.select(*FILE_KEY, "header", F.transform("fields", ustrip).alias("fields")), "finished-records")
+    write_with_own_columns(kept, path)
+    return kept
+
+
 def clean_file_records(recs: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Every record stripped, phone normalised, officer reduced to one valid name, with its reason."""
     stripped = cleaning.trim_strings(recs.withColumn("raw_officer", F.col("officer")), exclude=("raw_officer",))

@@ -14,7 +14,7 @@ from leadsmith.functions import slugify, ustrip
 from leadsmith.operators import cleaning, ledger, legal, listings, officers
 from leadsmith.operators.ranking import positions
 from leadsmith.plans import build as B
-from leadsmith.plans import capture_gaps
+from leadsmith.plans import capture_gaps, contacts
 from leadsmith.plans import files as FL
 from leadsmith.profile import DEFAULT_PROFILE
 from leadsmith.session import new_run_folder
@@ -395,19 +395,13 @@ def preview_enriched_leads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def company_contacts(spark: SparkSession, root: str) -> DataFrame:
-    """Each company of all captured units once, with every phone and officer that its clean leads give.
+    """Each company of all captured units once, with every phone and officer that its clean leads give."""
+    return contacts.company_contacts(_captures(spark, root), P)
 
-    A company is known by the first nine digits of its lookup key, so a SIREN and a SIRET that begins with it
-    are one.  Its name and address come from its first lead by unit, page and card.
-    """
-    c = _captures(spark, root)
-    leads = cleaning.kept(B.cleaned_leads(c, P, stage=B.listing_stage(c.listing, P)))
-    place = ["name", "street", "postcode", "city"]
-    return leads.groupBy(F.substring("lookup_key", 1, 9).alias("company_id")).agg(
-        F.min_by(F.struct(*place), F.struct(*KEY)).alias("first"),
-        F.sort_array(F.collect_set("phone")).alias("phones"), F.sort_array(F.collect_set("officer")).alias("officers"),
-        F.count(F.lit(1)).alias("leads"), F.count_distinct(*UNIT).alias("units"),
-    ).select("company_id", *[f"first.{c}" for c in place], "phones", "officers", "leads", "units")
+
+def contact_changes(spark: SparkSession, root: str, since: str = "2026-06-01 00:00:00") -> DataFrame:
+    """What a contact list made from the captures up to ``since`` needs to be up to date."""
+    return contacts.contact_changes(_captures(spark, root), since, P)
 
 
 def capture_backlog(spark: SparkSession, root: str) -> DataFrame:
@@ -549,6 +543,12 @@ def enrich_lead_files(spark: SparkSession, root: str) -> DataFrame:
     return FL.enrich_lead_files(_exports(spark, root), c, f"{run}/files", P)
 
 
+def finish_lead_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every lead file, whatever stage it has reached, in its clean final form with its own columns."""
+    run = new_run_folder(spark, "finish")
+    return FL.finish_lead_files(_exports(spark, root), B.Captures.lookup_pages(spark, root), f"{run}/files", P)
+
+
 def file_enrichment_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per raw lead file, how many records the enrich-only run gives legal identifiers and officers."""
     return FL.enrichment_coverage(_exports(spark, root), enrich_lead_files(spark, root))
@@ -580,3 +580,11 @@ def refresh_leads(spark: SparkSession, root: str) -> DataFrame:
     store_root = run_refresh(spark, root, pages.table_path(root, "unit_arrivals"), run)
     published = store.read_store(spark, store_root)
     return published.select(*B.BUILD_COLUMNS)
+
+
+def announce_complete_units(spark: SparkSession, root: str) -> DataFrame:
+    """Units whose results pages are complete, each announced once while the pages arrive as a stream."""
+    from leadsmith.streaming import complete_units
+
+    return complete_units.announce_complete_units(
+        spark, pages.table_path(root, "listing_pages"), new_run_folder(spark, "complete-units"))

@@ -26,6 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _BOM = "\ufeff"
 FIELD_BY_HEADER = dict(LEAD_HEADERS)
 FIELDS = [c for _, c in LEAD_HEADERS]
+RECORDS_AT_ONCE = 10_000
 
 
 def sniff_delimiter(body: str) -> str:
@@ -59,42 +60,38 @@ def parse_body(body):
 
 def _parse_files(batches, key_name, arrow_schema):
     for batch in batches:
-        keys = batch.column(key_name).to_pylist()
-        paths = batch.column("path").to_pylist()
-        bodies = batch.column("body").to_pylist()
-        out = {key_name: [], "path": [], "row_no": [], "columns": []}
-        for f in FIELDS:
-            out[f] = []
-        for key, path, body in zip(keys, paths, bodies):
-            header, records = parse_body(body)
+        for key, path, body in zip(batch.column(key_name), batch.column("path"), batch.column("body"), strict=True):
+            header, records = parse_body(body.as_py())
             index = {FIELD_BY_HEADER[h]: i for i, h in reversed(list(enumerate(header))) if h in FIELD_BY_HEADER}
-            for n, rec in enumerate(records, start=1):
-                out[key_name].append(key)
-                out["path"].append(path)
-                out["row_no"].append(n)
-                out["columns"].append(header)
+            for start in range(0, len(records), RECORDS_AT_ONCE):
+                part = records[start: start + RECORDS_AT_ONCE]
+                out = {key_name: [key.as_py()] * len(part), "path": [path.as_py()] * len(part),
+                       "row_no": list(range(start + 1, start + 1 + len(part))), "columns": [header] * len(part),
+                       "cells": [(rec + [""] * (len(header) - len(rec)))[:len(header)] for rec in part]}
                 for f in FIELDS:
                     i = index.get(f)
-                    out[f].append(rec[i] if i is not None and i < len(rec) else "")
-        yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+                    out[f] = [rec[i] if i is not None and i < len(rec) else "" for rec in part]
+                yield pa.RecordBatch.from_pydict({f.name: out[f.name] for f in arrow_schema}, schema=arrow_schema)
 
 
-def _record_schema(key_name: str, key_type) -> T.StructType:
+def _record_schema(key_name: str, key_type, cells: bool) -> T.StructType:
+    texts = T.ArrayType(T.StringType())
     return T.StructType(
         [T.StructField(key_name, key_type), T.StructField("path", T.StringType()),
-         T.StructField("row_no", T.IntegerType()), T.StructField("columns", T.ArrayType(T.StringType()))]
-        + [T.StructField(f, T.StringType()) for f in FIELDS])
+         T.StructField("row_no", T.IntegerType()), T.StructField("columns", texts)]
+        + [T.StructField("cells", texts)] * cells + [T.StructField(f, T.StringType()) for f in FIELDS])
 
 
-def read_lead_files(files: DataFrame, key: str = "file_id") -> DataFrame:
+def read_lead_files(files: DataFrame, key: str = "file_id", cells: bool = False) -> DataFrame:
     """One row per CSV record of every ``(key, path, body)`` file, with ``row_no`` from 1.
 
-    Every lead field of the 16-column record is present (``''`` when the file lacks it); ``columns``
-    keeps the file's own header so a stage can be written back with its input columns in order.
+    Every lead field of the 16-column record is present (``''`` when the file lacks it).  ``columns`` is the
+    file's own header and ``cells``, if asked for, the record's value under each of its columns, so that a
+    file can be written back with all of them in order.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
 
-    schema = _record_schema(key, files.schema[key].dataType)
+    schema = _record_schema(key, files.schema[key].dataType, cells)
     arrow_schema = to_arrow_schema(schema)
     src = files.select(key, "path", "body")
     return src.mapInArrow(lambda b: _parse_files(b, key, arrow_schema), schema)

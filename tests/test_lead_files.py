@@ -3,10 +3,13 @@
 All names, phones and identifiers are made up for the test.
 """
 
+import csv
+import io
 from datetime import datetime
 
 from leadsmith.operators import ledger
 from leadsmith.plans import files as FL
+from leadsmith.plans.build import Captures
 from leadsmith.sources.lead_files import read_lead_files
 
 RAW_HEAD = "Nom de l'entreprise,Activité,Téléphone,Adresse,Code Postal,Ville,Département,Lien détaillé"
@@ -93,3 +96,59 @@ def test_ledger_export_reads_back(spark):
     back = sorted(tuple(r)[1:] for r in ledger.read_ledger_snapshots(snaps).collect())
     want = sorted((r["dept"], r["sector_slug"], r["status"], r["rows"], r["updated_at"]) for r in state.collect())
     assert back == want
+
+
+DETAIL = ("https://annuaire.example/pros/1", '<dl class="info-etablissement"><dt>SIRET</dt><dd><strong>11111111100011</strong></dd></dl>'
+          '<dl class="info-entreprise"><dt>SIREN</dt><dd><strong>111111111</strong></dd></dl>')
+COMPANY = {k: f"https://registre.example/entreprise/{k}" for k in ("111111111", "222222222")}
+OWN_COLUMNS = [
+    # A raw file with two columns of its own and one legal column, which only linked records have replaced.
+    (1, "exports/06/bar/input.csv", "Note;Nom de l'entreprise;Téléphone;SIREN;Lien détaillé;Note\n"
+     'première; Bar A ;04 93 00 00 01;999999999;https://annuaire.example/pros/1 ;"a;""b"""\n'
+     "deux;Bar B;0493000002;222222222;;;surplus\ntrois;Bar C;12;;;\nquatre;Bar D;0493000004\n"),
+    (2, "exports/06/bar/output_enriched.csv", "SIREN,Nom_Dirigeant,Téléphone,X\n222222222,Old Name,0493000005,x\n"),
+    (3, "exports/06/bar/output_final.csv", "Nom_Dirigeant,Téléphone\nHugo Valtier,0493000006\n,0493000007\n"),
+    (4, "exports/06/bar/output_final.csv", "Nom_Dirigeant,Téléphone\n,0493000006\n"),
+    (5, "exports/06/bar/other.csv", "Nom_Dirigeant,Téléphone\nHugo Valtier,0493000006\n"),
+]
+
+
+def _lookups(spark):
+    time = datetime(2026, 5, 1)
+    people = {"111111111": "Ana Bertin", "222222222": "Luc Morand"}
+    page = "url string, html string, fetched_at timestamp_ntz"
+    search = [(key, url, "<p></p>", time) for key, url in COMPANY.items()]
+    company = [(url, f'<a href="/dirigeant/1">{people[key]}</a>', time) for key, url in COMPANY.items()]
+    return Captures(None, spark.createDataFrame([(*DETAIL, time)], page), spark.createDataFrame(
+        search, "lookup_key string, final_url string, html string, fetched_at timestamp_ntz"), spark.createDataFrame(company, page), None, None, None)
+
+
+def _read(folder):
+    return {int(d.name[8:]): list(csv.reader(io.StringIO("".join(f.read_text() for f in sorted(d.glob("*.txt"))))))
+            for d in folder.glob("file_id=*")}
+
+
+def test_finished_files_keep_their_own_columns(spark, tmp_path):
+    exports = spark.createDataFrame(OWN_COLUMNS, "file_id bigint, path string, body string")
+    got = {(r.file_id, r.row_no): (r.header, r.fields) for r in FL.finish_lead_files(exports, _lookups(spark), str(tmp_path / "out")).collect()}
+    head = ["Note", "Nom de l'entreprise", "Téléphone", "SIREN", "Lien détaillé", "Note", "SIRET", "Code_NAF", "Typologie",
+            "Forme_juridique", "Creation_entreprise", "Autres_denominations", "Nom_Dirigeant"]
+    want = {
+        (1, 1): (head, ["première", "Bar A", "0493000001", "111111111", DETAIL[0], 'a;"b"', "11111111100011", *[""] * 5, "Ana Bertin"]),
+        (1, 2): (head, ["deux", "Bar B", "0493000002", "222222222", "", "", *[""] * 6, "Luc Morand"]),
+        (2, 1): (["SIREN", "Nom_Dirigeant", "Téléphone", "X"], ["222222222", "Luc Morand", "0493000005", "x"]),
+        (3, 1): (["Nom_Dirigeant", "Téléphone"], ["Hugo Valtier", "0493000006"]),
+    }
+    assert got == want
+    written = _read(tmp_path / "out")
+    assert written == {n: [want[n, 1][0], *[v[1] for k, v in want.items() if k[0] == n]] for n in (1, 2, 3)}
+
+
+def test_enriched_files_keep_their_own_columns(spark, tmp_path):
+    exports = spark.createDataFrame(OWN_COLUMNS, "file_id bigint, path string, body string")
+    rows = FL.enrich_lead_files(exports, _lookups(spark), str(tmp_path)).collect()
+    assert len(rows) == 4
+    enriched, final = (_read(tmp_path / name)[1] for name in ("output_enriched", "output_final"))
+    assert enriched[0] == final[0][:-1] and final[0][:2] == ["Note", "Nom de l'entreprise"] and final[0][-1] == "Nom_Dirigeant"
+    assert [r[3] for r in enriched[1:]] == ["111111111", "222222222", "", ""]
+    assert [r[0] for r in final[1:]] == ["première", "deux", "trois", "quatre"] and final[1][-1] == "Ana Bertin"
