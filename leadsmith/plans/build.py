@@ -197,11 +197,11 @@ def unit_outcomes(units: DataFrame, stage: ListingStage, cleaned: DataFrame) ->
     )
 
 
-def outcome_records(outcomes: DataFrame, events: DataFrame) -> DataFrame:
-    """Ledger records for the outcomes: ``seq`` continues after the highest recorded one."""
+def outcome_records(outcomes: DataFrame, events: DataFrame, ledger_path: str) -> DataFrame:
+    """Ledger records for the outcomes: ``seq`` is above all recorded ones and differs from other runs' at once."""
     from leadsmith.operators.ranking import positions
 
-    base = events.agg(F.max("seq")).first()[0] or 0
+    base = store.claim_numbers(outcomes.sparkSession, ledger_path, events.agg(F.max("seq")).first()[0] or 0)
     numbered = positions(outcomes.withColumn("_all", F.lit(0)), ["_all"], UNIT, name="_n").drop("_all")
     return numbered.select(
         (F.lit(base) + F.col("_n")).cast("long").alias("seq"), *UNIT, "status", "rows",
@@ -233,7 +233,7 @@ def build_leads(spark: SparkSession, c: Captures, store_root: str, run_folder: s
     units.write.mode("overwrite").parquet(f"{run_folder}/units")
     units = spark.read.parquet(f"{run_folder}/units")
     marks = units.select(*UNIT, F.lit("in_progress").alias("status"), F.lit(None).cast("long").alias("rows"))
-    store.write_ledger(outcome_records(marks, c.ledger_events), ledger_path)
+    store.write_ledger(outcome_records(marks, c.ledger_events, ledger_path), ledger_path)
     lookups = lookup_tables(c, profile)
     return _build_or_halve(spark, c, lookups, store_root, run_folder, ledger_path, profile, units)
 
@@ -288,5 +288,5 @@ def _record_outcomes(spark, c, folder, ledger_path, outcomes: DataFrame) -> Data
     outcomes.write.mode("overwrite").parquet(f"{folder}/outcomes")
     outcomes = spark.read.parquet(f"{folder}/outcomes")
     recorded = c.ledger_events.unionByName(ledger.read_ledger_table(spark, ledger_path), allowMissingColumns=True)
-    store.write_ledger(outcome_records(outcomes, recorded), ledger_path)
+    store.write_ledger(outcome_records(outcomes, recorded, ledger_path), ledger_path)
     return outcomes
