@@ -114,11 +114,21 @@ def nearest_neighbours(vectors: DataFrame, work: WorkTables, is_query: F.Column,
     classes = work.write(rows.groupBy("v").agg(F.min("vec_id").alias("id"), F.max("asks").alias("asks")), "classes")
     members = work.write(rows.join(classes.select("v", "id"), "v").select("id", "vec_id", "asks"), "members")
 
-    cells = in_blocks(classes.mapInArrow(_filed(tables, probes), "dim int, tab int, axis int, query boolean, id long, v array<float>"))
-    found = (cells.groupBy("dim", "tab", "axis", "block", "query_block").applyInArrow(_ranked(k + 1), "q long, id long, score double")
-             .groupBy("q", "id").agg(F.max("score").alias("score")))
     best = Window.partitionBy("q").orderBy(F.desc("score"), "id")
-    found = found.withColumn("r", F.row_number().over(best)).filter(F.col("r") <= k + 1)
+
+    def ranked(cells: DataFrame) -> DataFrame:
+        pairs = in_blocks(cells).groupBy("dim", "tab", "axis", "block", "query_block").applyInArrow(
+            _ranked(k + 1), "q long, id long, score double").groupBy("q", "id").agg(F.max("score").alias("score"))
+        return work.write(pairs.withColumn("r", F.row_number().over(best)).filter(F.col("r") <= k + 1), "found")
+
+    found = ranked(classes.mapInArrow(_filed(tables, probes), "dim int, tab int, axis int, query boolean, id long, v array<float>"))
+    # Queries whose cells hold too few vectors are compared with all of them.
+    full = found.groupBy("q").count().filter(F.col("count") > k).select(F.col("q").alias("id"))
+    short = work.write(classes.filter("asks").join(full, "id", "left_anti").select("id", "v"), "short")
+    if not short.isEmpty():
+        sides = [rows.select(F.size("v").alias("dim"), F.lit(-1).alias("tab"), F.lit(0).alias("axis"), F.lit(query).alias("query"), "id", "v")
+                 for rows, query in ((classes, False), (short, True))]
+        found = found.join(short.select(F.col("id").alias("q")), "q", "left_anti").unionByName(ranked(sides[0].union(sides[1])))
 
     by_id = Window.partitionBy("id").orderBy("vec_id")
     first = members.withColumn("r", F.row_number().over(by_id)).filter(F.col("r") <= k + 1).select("id", "vec_id")

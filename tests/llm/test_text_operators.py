@@ -226,6 +226,14 @@ def test_neighbours_reach_nine_tenths_of_the_true_ones(spark, work):
     assert (got.groupby("query_id").size() == 10).all() and set(got.query_id) == set(range(0, 1500, 20))
 
 
+def test_few_vectors_are_all_found(spark, work):
+    vectors = np.random.default_rng(4).normal(size=(12, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    got = neighbours.nearest_neighbours(table, work, F.col("vec_id") < 6).toPandas()
+    assert [sorted(got[got.query_id == q].vec_id) for q in range(6)] == [[i for i in range(12) if i != q] for q in range(6)]
+    assert neighbours.nearest_neighbours(table.limit(0), work, F.lit(True)).isEmpty()
+
+
 def test_large_cells_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", 64)
     monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 32)
