@@ -5,6 +5,10 @@ notices and the like) are left out by element, role or class name.  Every remain
 its characters for each tag, lowered where many characters are link text.  The subtree with the largest sum
 of its children's densities is the article, together with subtrees beside its path from the body that are
 as dense as the thinnest block on that path.
+
+A name that holds such a word among others (``notice-board-history``) leaves the matter open.  Such a part is
+no article by itself, but within the article it stays, unless it is much thinner than the text around it.
+A headline right before the article belongs to it.  Attributes are read as browsers read them.
 """
 
 from __future__ import annotations
@@ -12,7 +16,8 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,44 +36,77 @@ MARKS = set("ad ads advert adverts advertisement advertising banner sponsor spon
             "menu breadcrumb breadcrumbs pagination pager sidebar aside widget related recommended footer masthead "
             "share sharing social comment comments disqus replies respond login signup search toolbar skip "
             "complementary contentinfo alertdialog hidden".split())
+# Words that say nothing about what a part holds, and first words of names that tell what a part is beside.
+PLAIN = set("area bar block body bottom box btn button buttons card col column container content element embed fixed form "
+            "group header heading icon icons id inline inner item items layout left link links list mobile module outer "
+            "page panel placeholder post posts region right row section site slot sticky text thread title top unit "
+            "wrap wrapper zone".split())
+BESIDE = {"has", "no", "with", "without"}
+THINNER = 4  # a part with an open name may be so many times thinner than the article
 # What an opening tag ends: the open elements it closes, and the elements beyond which it does not look.
 BLOCKS = set("address article aside blockquote center details div dl fieldset figcaption figure footer form h1 h2 h3 "
              "h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
+AROUND = BLOCKS - {"p"} | {"td", "th", "li", "body", "button"}  # an open paragraph is never outside of these
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
           "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"}),
           "option": ({"option"}, {"select"}), "body": ({"head"}, set())}
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
-NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
+# A quote matters only where a value begins; one that is never closed is part of its value.
+VALUE = r"""=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+)?+"""
+TOKEN = re.compile(rf"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^=>]++|{VALUE})*+)(?:>|\Z)", re.S)
+ATTRIBUTE = re.compile(rf"([^\s/=>]++)\s*+({VALUE})?+")
+NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+HIDDEN = re.compile(r"display\s*:\s*none", re.I)
 
 
 class Block:
     """A block element: its pieces (texts and blocks) in page order, and counts over its whole subtree."""
 
-    __slots__ = ("tag", "parts", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parts", "chars", "tags", "link_chars", "link_tags", "density", "open_name")
 
-    def __init__(self, tag: str):
-        self.tag, self.parts = tag, []
+    def __init__(self, tag: str, open_name: bool = False):
+        self.tag, self.parts, self.open_name = tag, [], open_name
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
 
+    def plain(self) -> float:
+        """Characters outside of links for each tag."""
+        return (self.chars - self.link_chars) / max(self.tags, 1)
+
+
+def attributes_of(tag_text: str) -> dict[str, str]:
+    """The attributes of a tag; of several with one name, the first."""
+    found: dict[str, str] = {}
+    for name, value in ATTRIBUTE.findall(tag_text):
+        value = value[1:].strip()
+        found.setdefault(name.lower(), value[1:-1] if len(value) > 1 and value[0] in "\"'" and value[-1] == value[0] else value)
+    return found
 
-def _left_out(tag: str, attributes: str, inside: set[str]) -> bool:
-    if tag in LEFT_OUT or (tag == "header" and not inside & {"article", "main"}):
+
+def _left_out(tag: str, tag_text: str, in_article: bool) -> bool | None:
+    """Whether a part is left out; None where its names leave that open."""
+    if tag in LEFT_OUT or (tag == "header" and not in_article):
         return True
-    if not attributes or tag in ("html", "body", "main", "article"):
+    if not tag_text.strip("/ ") or tag in ("html", "body", "main", "article"):
         return False
-    names = [n for m in NAMES.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split()]
-    words = [re.split(r"[^a-z]+", n) for n in names]  # has-sidebar and the like describe what a part is beside
-    return any(w[0] not in ("has", "no", "with", "without") and MARKS & set(w) for w in words) or bool(
-        HIDDEN.search(attributes))
+    attributes = attributes_of(tag_text)
+    if "hidden" in attributes or attributes.get("aria-hidden") == "true" or HIDDEN.search(attributes.get("style", "")):
+        return True
+    left_out: bool | None = False
+    for name in " ".join(attributes.get(k, "") for k in ("class", "id", "role")).split():
+        words = [w.lower() for w in NAME_WORDS.findall(name)]
+        if MARKS.intersection(words) and words[0] not in BESIDE:
+            if all(w in MARKS or w in PLAIN or len(w) == 1 for w in words):
+                return True
+            left_out = None
+    return left_out
 
 
 def page_tree(page: str) -> Block:
     """The tree of a page's block elements without those that are left out.  Missing end tags are supplied."""
     root = Block("html")
     stack: list[tuple[str, Block | None]] = [("html", root)]  # open elements; None: left out
+    opened = Counter({"html": 1})
     links, at, raw = 0, 0, None
 
     def text(until: int) -> None:
@@ -83,9 +121,13 @@ def page_tree(page: str) -> Block:
 
     def close(names: set[str], barriers: set[str]) -> None:
         nonlocal links
+        if not any(opened[n] for n in names):
+            return
         for depth in range(len(stack) - 1, 0, -1):
             if stack[depth][0] in names:
-                links -= sum(t == "a" for t, _ in stack[depth:])
+                ended = Counter(t for t, _ in stack[depth:])
+                links -= ended["a"]
+                opened.subtract(ended)
                 del stack[depth:]
                 return
             if stack[depth][0] in barriers:
@@ -109,7 +151,7 @@ def page_tree(page: str) -> Block:
             close({tag}, {"table"} if tag in INLINE else set())
             continue
         if tag in BLOCKS:
-            close({"p"}, {"table", "td", "th", "li", "div", "article", "section", "body", "button"})
+            close({"p"}, AROUND)
         if tag in CLOSES:
             close(*CLOSES[tag])
         parent = stack[-1][1]
@@ -124,25 +166,34 @@ def page_tree(page: str) -> Block:
             continue
         block = parent
         if parent is not None:
-            if _left_out(tag, match[3], {t for t, _ in stack}):
+            left_out = _left_out(tag, match[3], opened["article"] + opened["main"] > 0)
+            if left_out:
                 block = None
                 parent.parts.append(Block(tag))  # an empty block: text before and after stays apart
             elif tag not in INLINE:
-                block = Block(tag)
+                block = Block(tag, open_name=left_out is None)
                 parent.parts.append(block)
         stack.append((tag, block))
+        opened[tag] += 1
         links += tag == "a"
         if tag in RAW and tag not in ("svg", "math", "template"):
             raw = tag
 
 
 def _measure(root: Block) -> list[tuple[Block, Block | None]]:
-    """Sum counts up the tree and set densities; all blocks with their parents, each after its parent."""
+    """Sum counts up the tree and set densities; all blocks with their parents, each after its parent.
+
+    Parts with open names do not count for the blocks around them, unless they hold a headline or an article.
+    """
     order: list[tuple[Block, Block | None]] = [(root, None)]
     for block, _ in order:
         order += [(p, block) for p in block.parts if isinstance(p, Block)]
+    holding: set[int] = set()
     for block, parent in reversed(order):
-        if parent is not None:
+        if block.tag in ("h1", "article", "main") or id(block) in holding:
+            block.open_name = False
+            holding.add(id(parent))
+        if parent is not None and not block.open_name:
             parent.chars += block.chars
             parent.tags += block.tags
             parent.link_chars += block.link_chars
@@ -168,43 +219,65 @@ def main_text(page: str | None) -> str:
     root = page_tree(page)
     order = _measure(root)
     above = {id(b): p for b, p in order}
-    sums = {id(b): sum(p.density for p in b.parts if isinstance(p, Block)) for b, _ in order}
-    best = max((b for b, _ in order), key=lambda b: sums[id(b)])
+    aside: set[int] = set()  # parts with open names and all in them
+    best, most = root, -1.0
+    for block, parent in order:
+        if block.open_name or id(parent) in aside:
+            aside.add(id(block))
+            continue
+        total = sum(p.density for p in block.parts if isinstance(p, Block) and not p.open_name)
+        if total > most:
+            best, most = block, total
     path = [best]
     while above[id(path[-1])] is not None:
         path.append(above[id(path[-1])])
     whole = [k for k, b in enumerate(path) if b.tag in ("article", "main")]
     if whole:  # an enclosing article is taken whole
         path = path[whole[-1]:]
-    if len(path) == 1 or root is path[0]:
-        return block_text(root)
+    least = path[0].plain() / THINNER
+    if path[0] is root:
+        return block_text(root, least)
     threshold = min(b.density for b in path if b.tag != "html")
     taken, inner = {id(path[0])}, path[0]
     for outer in path[1:]:
-        taken |= {id(p) for p in outer.parts if isinstance(p, Block) and p is not inner and p.density >= max(threshold, 1e-9)
-                  and not whole}
+        taken |= {id(p) for p in outer.parts if isinstance(p, Block) and p is not inner and not p.open_name
+                  and p.density >= max(threshold, 1e-9) and not whole}
         inner = outer
-    return "\n".join(filter(None, (block_text(b) for b in _in_page_order(root, taken))))
+    blocks = list(_in_page_order(root, lambda b: id(b) in taken or b.tag == "h1"))
+    first = next(n for n, b in enumerate(blocks) if id(b) in taken)
+    before = [b for b in blocks[:first] if b.link_chars < b.chars]
+    article = [b for b in blocks if id(b) in taken]
+    if before and not any(_has_headline(b) for b in article):
+        article.insert(0, before[-1])
+    return "\n".join(filter(None, (block_text(b, least) for b in article)))
 
 
-def _in_page_order(root: Block, taken: set[int]) -> Iterator[Block]:
+def _in_page_order(root: Block, wanted: Callable[[Block], bool]) -> Iterator[Block]:
+    """The outermost blocks that are wanted."""
     waiting = [root]
     while waiting:
         block = waiting.pop()
-        if id(block) in taken:
+        if wanted(block):
             yield block
         else:
             waiting += [p for p in reversed(block.parts) if isinstance(p, Block)]
 
 
-def block_text(block: Block) -> str:
+def _has_headline(block: Block) -> bool:
+    """Whether a part of the article has a first-order heading, or begins with a heading of any order."""
+    with_text = _in_page_order(block, lambda b: b.tag == "h1" or any(isinstance(p, str) and p.strip() for p in b.parts))
+    return any(b.tag == "h1" or n == 0 and re.fullmatch("h[2-6]", b.tag) for n, b in enumerate(with_text))
+
+
+def block_text(block: Block, least: float = 0.0) -> str:
+    """The text of a block, without parts that have open names and fewer than ``least`` plain characters for each tag."""
     lines, line, waiting = [], [], [block]
     while waiting:
         part = waiting.pop()
         if isinstance(part, str):
             line.append(part)
             continue
-        if part is not None:
+        if part is not None and not (part.open_name and part.plain() < least):
             waiting += [None, *reversed(part.parts)]
         lines.append("".join(line))
         line = []

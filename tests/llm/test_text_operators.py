@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -291,6 +292,39 @@ def test_main_text():
     assert [main_text.main_text(x) for x in (None, "", "<p>", "<!-- x", "a < b", "<p>a<p>b")] == ["", "", "", "", "a < b", "a\nb"]
 
 
+PARAGRAPHS = [f"Paragraph {n} tells the reader of the town's long history, of its river and of its old stone bridge." for n in range(6)]
+BODY = "".join(f"<p>{p}</p>" for p in PARAGRAPHS)
+
+
+@pytest.mark.parametrize(("page", "first", "last"), [
+    # names that hold a word for notices among others
+    (f'<body><article>{BODY}<div class="notice-board-history"><p>The board was put up in 1920.</p></div></article></body>', [],
+     ["The board was put up in 1920."]),
+    (f'<body class="post comments-open"><div class="comments-open entry"><h1>Head</h1>{BODY}</div></body>', ["Head"], []),
+    # parts that their names leave out, also within the article
+    (f'<body><article>{BODY}<div class="ad-slot-3"><p>Buy our very good and quite cheap shoes today and never again.</p></div>'
+     '<div class="related-reading-list"><a href="/a">One more story</a> <a href="/b">And one more</a></div></article></body>', [], []),
+    # headlines before the article
+    (f"<body><h1>Head</h1><article>{BODY}</article></body>", ["Head"], []),
+    (f"<body><h1>Head</h1><div>{BODY}</div><div>{BODY}</div></body>", ["Head"], PARAGRAPHS),
+    (f'<body><h1><a href="/">Site</a></h1><article>{BODY}</article></body>', [], []),
+    (f"<body><h1>Site</h1><article><h2>Head</h2>{BODY}</article></body>", ["Head"], []),
+    # attributes as browsers read them
+    (f"<body><article>{BODY}<p class=it's>Its own</p></article></body>", [], ["Its own"]),
+    (f'<body><article>{BODY}<p title="a > b" alt=\'>\'>Quoted</p></article></body>', [], ["Quoted"]),
+    (f'<body><article>{BODY}<p title="hidden menu">Named</p><p>See <a title="x>there</a></article></body>', [], ["Named", "See there"]),
+])
+def test_main_text_of_odd_pages(page, first, last):
+    assert main_text.main_text(page).split("\n") == [*first, *PARAGRAPHS, *last]
+
+
+@pytest.mark.parametrize("tag", ["div", "b", "blockquote", "x-part"])
+def test_main_text_of_deep_pages(tag):
+    start = time.monotonic()
+    assert main_text.main_text(f"<{tag}>" * 50_000 + "<p>deep<p>down") == "deep\ndown"
+    assert time.monotonic() - start < 20  # about half a second; minutes where time grows with the square of the depth
+
+
 def test_empty_tables(spark, work):
     docs = spark.createDataFrame([], "doc_id long, text string, source string, lang string")
     assert near_duplicates.near_duplicates(docs, work).isEmpty()
