@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from leadsmith.llm.components import components, find, join
-from leadsmith.llm.words import BASE, SLICE_BYTES, mix, pieces, powers
+from leadsmith.llm.words import BASE, mix, pieces, powers
 from leadsmith.session import WorkTables
 
 LEAST_CHARS = 20          # shorter lines are alike by chance; only equal ones count
@@ -28,6 +28,7 @@ EDIT_CHARS = 20           # one edit is allowed for so many characters
 MOST_EDITS = 6            # and no more than these
 LEAST_KEY_CHARS = 12
 FEW = 24                  # so many lines are compared without sorting out pairs first
+REMEMBERED = 1 << 18      # lines whose keys a task knows to be written
 BLOCK = 512               # lines under one key that are compared at once, on either side
 MASK = (1 << 64) - 1
 COMMON_IN = 10            # documents that make a line boilerplate
@@ -161,18 +162,28 @@ def within_edits(a: str, b: str, edits: int) -> bool:
 
 
 def _lines(edits: int):
+    """Where the different lines of each text stand, with their keys; a task leaves out keys that it gave lately."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for whole in batches:
-            for batch in pieces(whole, "text", SLICE_BYTES // 2):
+            for batch in pieces(whole, "text"):
                 out = [(line, doc_id, no) for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True)
                        for line, no in _different(text).items()]
                 if not out:
                     continue
                 lines, doc_ids, numbers = (list(c) for c in zip(*out, strict=True))
-                rows, keys = (np.concatenate(c) for c in zip(*segment_keys(lines, edits), strict=True))
+                ids = [line_id(x) for x in lines]
+                new = []
+                for n, line in enumerate(ids):
+                    if line not in seen:
+                        seen.add(line)
+                        new.append(n)
+                rows, keys = (np.concatenate(c) for c in zip(*segment_keys([lines[n] for n in new], edits), strict=True))
                 yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(c, pa.int64()) for c in ([line_id(x) for x in lines], doc_ids, numbers, [len(x) for x in lines])),
-                     _lists(rows, keys, len(lines))], ["line", "doc_id", "line_no", "chars", "keys"])
+                    [*(pa.array(c, pa.int64()) for c in (ids, doc_ids, numbers, [len(x) for x in lines])),
+                     _lists(np.array(new, np.int64)[rows], keys, len(lines))], ["line", "doc_id", "line_no", "chars", "keys"])
+                if len(seen) > REMEMBERED:
+                    seen.clear()
     return read
 
 
@@ -272,17 +283,20 @@ def similar_lines(docs: DataFrame, work: WorkTables, edits: int = MOST_EDITS) ->
     pairs.  The comparisons under a key grow with the square of the different lines that share it.
     """
     docs = docs.select("doc_id", "text").filter("doc_id is not null")
-    places = work.write(docs.mapInArrow(_lines(edits), "line long, doc_id long, line_no long, chars long, keys array<long>"), "places")
+    keyed = work.write(docs.mapInArrow(_lines(edits), "line long, doc_id long, line_no long, chars long, keys array<long>"), "keyed")
+    places = work.write(keyed.drop("keys"), "places")
     first = places.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("documents"),
                                        F.max("chars").alias("chars"))
     lines = work.write(first, "lines")
 
     # Most keys have a single row; only the others are looked at again, now by different lines.
-    entries = places.select("line", F.explode("keys").alias("key"))
+    entries = keyed.select("line", F.explode("keys").alias("key"))
     repeated = entries.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
     shared = work.write(entries.join(repeated, "key").distinct(), "shared")
+    work.drop(keyed)
     sizes = shared.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     members = work.write(shared.join(sizes, "key"), "members")
+    work.drop(shared)
     own = members.groupBy("line").agg(F.collect_list("key").alias("keys"))
 
     wanted = work.write(own.join(lines, "line").groupBy("first.doc_id").agg(F.collect_set("first.line_no").alias("numbers")), "wanted")
@@ -295,6 +309,7 @@ def similar_lines(docs: DataFrame, work: WorkTables, edits: int = MOST_EDITS) ->
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # small rows, much work: not to be merged
     links = work.write(blocks.join(texts, "line").repartition(tasks, "key", "i", "j").sortWithinPartitions("key", "i", "j")
                        .mapInArrow(_links(edits), "line long, root long, links long"), "links")
+    work.drop(members, wanted, texts)
     degree = links.groupBy("line").agg(F.sum("links").alias("links"))
     classes = components(links.select(F.col("line").alias("a"), F.col("root").alias("b")), work).toDF("line", "class_id")
     out = (lines.join(degree, "line", "left").join(classes, "line", "left")
