@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -136,7 +137,8 @@ def code_points(line: str) -> int:
 def within_edits(a: str, b: str, edits: int) -> bool:
     """Whether at most ``edits`` insertions, deletions and substitutions turn ``a`` into ``b``.
 
-    Only the diagonals near the main one are walked, each as far as so many errors reach.  Where the lines
+    Only the diagonals near the main one are walked, each as far as so many errors reach, and only where the
+    errors that are left lead back to the last one.  Where the lines
     differ along a diagonal is a pattern of bits, so a stretch of equal characters is passed in one step.
     """
     size, other = len(a), len(b)
@@ -148,7 +150,9 @@ def within_edits(a: str, b: str, edits: int) -> bool:
     reach = {0: 0}
     for errors in range(edits + 1):
         if errors:
-            reach = {d: max(reach.get(d, -2) + 1, reach.get(d - 1, -1), reach.get(d + 1, -2) + 1) for d in range(-errors, errors + 1)}
+            left = edits - errors
+            reach = {d: max(reach.get(d, -2) + 1, reach.get(d - 1, -1), reach.get(d + 1, -2) + 1)
+                     for d in range(max(-errors, last - left), min(errors, last + left) + 1)}
         for d, at in reach.items():
             end = min(size, other - d)
             if 0 <= at < end:
@@ -221,7 +225,9 @@ def _blocks(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[tuple[tup
     for batch in batches:
         ids = np.stack([batch[c].to_numpy() for c in ("key", "i", "j")])
         words = batch["words"].to_pylist()
-        rows = [Line(*r) for r in zip(batch["line"].to_pylist(), batch["part"].to_pylist(), map(frozenset, batch["keys"].to_pylist()),
+        keys, ends = batch["keys"].flatten().to_numpy().tolist(), np.cumsum(pc.list_value_length(batch["keys"]).to_numpy()).tolist()
+        rows = [Line(*r) for r in zip(batch["line"].to_numpy().tolist(), batch["part"].to_numpy().tolist(),
+                                      (frozenset(keys[a:b]) for a, b in zip([0, *ends[:-1]], ends, strict=True)),
                                       letter_parity(words, edits).tolist(), words, strict=True)] if words else []
         starts = [0, *(np.flatnonzero((ids[:, 1:] != ids[:, :-1]).any(axis=0)) + 1).tolist(), len(rows)]
         for begin, end in zip(starts, starts[1:], strict=False):
