@@ -244,6 +244,7 @@ def near_duplicates(docs: DataFrame, work: WorkTables, percent: int = 85) -> Dat
         late = rivals.join(sets.toDF("id", "x"), "id").groupBy("bucket", "i", "j").applyInArrow(
             lambda block: _block_links(block, percent), "a long, b long")
         labels = components(links.union(late), work)
+    work.drop(sets, members, links, rivals)
 
     named = filled.join(classes.select("set_key", "n_shingles", "id"), ["set_key", "n_shingles"]).join(
         labels, "id", "left").select("doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id"))

@@ -333,8 +333,9 @@ def drop_boilerplate(docs: DataFrame, work: WorkTables, common_in: int = COMMON_
     the same boilerplate lines in the same order, which make up at least ``copy_share`` of each one's characters.
     Documents in which nothing was found are unchanged, and no row is dropped.
     """
-    lines, places = similar_lines(docs, work)
-    lines = work.write(lines, "classes")
+    compared = WorkTables(work.spark, "similar-lines")
+    lines, places = similar_lines(docs, compared)
+    lines = compared.write(lines, "classes")
     common = (lines.groupBy("class_id").agg(F.sum("documents").alias("n"), F.min("doc_id").alias("keeper"))
               .filter(F.col("n") >= common_in))
     common = lines.select("line", "class_id").join(common, "class_id").select("line", "class_id", "keeper")
@@ -346,6 +347,7 @@ def drop_boilerplate(docs: DataFrame, work: WorkTables, common_in: int = COMMON_
         F.collect_set(F.when(F.col("doc_id") != F.col("keeper"), F.col("line"))).alias("common"),
         F.xxhash64(F.sort_array(F.collect_list(F.when(shared, F.struct("line_no", "line")))).getField("line")).alias("shared"),
         (F.sum(F.when(shared, F.col("chars")).otherwise(0)) >= copy_share * F.sum("chars")).alias("whole")), "found")
+    compared.remove()
     copies = found.filter("whole").groupBy("shared").count().filter("count > 1").select("shared", F.lit(True).alias("copied"))
     found = found.filter(F.size("common") > 0).join(copies, "shared", "left").select(
         "doc_id", F.when(F.col("whole") & F.col("copied"), F.array().cast("array<long>")).otherwise(F.col("common")).alias("_common"))
