@@ -30,8 +30,9 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest doc_id, and it only once."""
-    work = WorkTables(spark, "near-duplicates")
-    groups = work.write(near_duplicates.near_duplicates(docs, work, percent=80), "groups")
+    work, compared = WorkTables(spark, "near-duplicates"), WorkTables(spark, "compared-sets")
+    groups = work.write(near_duplicates.near_duplicates(docs, compared, percent=80), "groups")
+    compared.remove()
     kept = docs.join(groups.filter("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
     repeated = work.write(groups.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated")
     if repeated.isEmpty():
