@@ -31,6 +31,7 @@ from leadsmith.plans.parsed import parse, parsed_table
 from leadsmith.profile import DEFAULT_PROFILE, LEAD_FIELDS, RAW_FIELDS, SiteProfile
 from leadsmith.session import write_through
 from leadsmith.sources import lists, pages, store
+from leadsmith.sources.ledger_snapshots import recent_records
 
 log = logging.getLogger(__name__)
 
@@ -55,15 +56,19 @@ class Captures:
     ledger_events: DataFrame
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, root: str, ledger_paths=(), parsed: str | None = None) -> "Captures":
+    def from_folder(cls, spark: SparkSession, root: str, ledger_paths=(), parsed: str | None = None,
+                    snapshots: str | None = None) -> "Captures":
         """Tables named ``<name>.parquet`` inside ``root``; extra ledger tables are appended records.
 
-        With ``parsed``, a folder that keeps parsed pages between runs, only new page files are parsed.
+        With ``parsed``, a folder that keeps parsed pages between runs, only new page files are parsed.  With
+        ``snapshots``, a folder of ledger snapshots, only record files newer than the last one are read.
         """
         def read(kind: str) -> DataFrame:
             return parsed_table(spark, root, kind, parsed) if parsed else pages.read_table(spark, root, kind)
 
         events = ledger.read_ledger_table(spark, pages.table_path(root, "ledger_events"))
+        if snapshots:
+            events = recent_records(events, snapshots)
         for p in ledger_paths:
             events = events.unionByName(ledger.read_ledger_table(spark, p))
         return cls(

@@ -18,7 +18,7 @@ from leadsmith.plans import capture_gaps, contacts
 from leadsmith.plans import files as FL
 from leadsmith.profile import DEFAULT_PROFILE
 from leadsmith.session import new_run_folder
-from leadsmith.sources import lists, pages, store
+from leadsmith.sources import ledger_snapshots, lists, pages, store
 from leadsmith.sources.lead_files import read_lead_files as parse_lead_files
 
 UNIT = ["dept", "sector_slug"]
@@ -566,6 +566,13 @@ def file_cleaning_funnel(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 # Streams
 
+def snapshot_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Take a snapshot of the ledger and return each unit's state as a run that starts from it sees it."""
+    ledger_path, snapshots = pages.table_path(root, "ledger_events"), new_run_folder(spark, "ledger-snapshots")
+    ledger_snapshots.snapshot_ledger(spark, ledger_path, snapshots)
+    return ledger.upsert_ledger(ledger_snapshots.recent_records(ledger.read_ledger_table(spark, ledger_path), snapshots))
+
+
 def ledger_live_state(spark: SparkSession, root: str) -> DataFrame:
     from leadsmith.streaming.ledger_state import run_ledger_state
 
