@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadsmith.operators import ledger
+from leadsmith.plans import build as B
 from leadsmith.plans import jobs
 from leadsmith.sources import store
 from leadsmith.sources.ledger_snapshots import recent_records, snapshot_ledger
+from leadsmith.sources.pages import table_path
 
 
 def _append(spark, path, *rows):
@@ -61,3 +63,10 @@ def test_the_job_gives_the_ledgers_state(spark, data_dir, tables):
     root = os.path.join(data_dir, tables)
     got, want = jobs.snapshot_ledger(spark, root), jobs.upsert_ledger(spark, root)
     assert got.schema == want.schema and sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_a_run_that_starts_from_a_snapshot_has_the_same_pending_units(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "sf0.01")
+    snapshot_ledger(spark, table_path(root, "ledger_events"), str(tmp_path))
+    got, want = (B.pending(B.Captures.from_folder(spark, root, snapshots=folder)) for folder in (str(tmp_path), None))
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())) != []
