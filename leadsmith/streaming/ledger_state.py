@@ -23,11 +23,16 @@ def live_state(events: DataFrame) -> DataFrame:
 
 
 def run_ledger_state(spark: SparkSession, source: str, state_path: str, checkpoint: str,
-                     max_files_per_trigger: int = 1) -> DataFrame:
-    """Drain the ledger records under ``source`` into ``state_path`` and return the current state."""
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Drain the ledger records under ``source`` into ``state_path`` and return the current state.
+
+    All waiting files are handled in one batch unless ``max_files_per_trigger`` asks for smaller ones: every
+    batch saves the whole state and reports each of its tasks to the driver, however few records it brings.
+    """
     folder, options = stream_source(spark, source)
-    stream = (spark.readStream.schema(LEDGER_SCHEMA).options(**options)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder))
+    if max_files_per_trigger:
+        options = options | {"maxFilesPerTrigger": max_files_per_trigger}
+    stream = spark.readStream.schema(LEDGER_SCHEMA).options(**options).parquet(folder)
 
     def save(batch: DataFrame, batch_id: int) -> None:
         batch.select(*UNIT, "r.status", "r.rows", "r.seq").write.mode("overwrite").parquet(state_path)

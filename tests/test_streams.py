@@ -49,3 +49,13 @@ def test_ledger_stream_equals_upsert(spark, data_dir, tmp_path):
     state = run_ledger_state(spark, src, str(tmp_path / "state"), str(tmp_path / "ck"), max_files_per_trigger=1)
     want = ledger.upsert_ledger(events).select(*UNIT, "status", "rows", "seq")
     assert sorted(map(tuple, state.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_waiting_ledger_files_are_handled_in_one_batch(spark, tmp_path):
+    src, checkpoint = str(tmp_path / "events"), tmp_path / "ck"
+    for seq in (3, 1, 2):
+        spark.sql(f"select {seq}L seq, '75' dept, 'café' sector_slug, 's{seq}' status, {seq}L rows, "
+                  "timestamp_ntz '2026-03-01 10:00:00' updated_at").write.mode("append").parquet(src)
+    state = run_ledger_state(spark, src, str(tmp_path / "state"), str(checkpoint))
+    assert [tuple(r) for r in state.collect()] == [("75", "café", "s3", 3, 3)]
+    assert [f.name for f in (checkpoint / "commits").iterdir() if f.name.isdigit()] == ["0"]
