@@ -12,6 +12,7 @@ SINCE = "2026-06-01 00:00:00"
 def test_changes_are_the_difference_of_two_lists(spark, data_dir, tmp_path):
     root, early = os.path.join(data_dir, "sf0.01"), str(tmp_path / "early")
     shutil.copytree(root, early)
+    os.chmod(early, 0o755)
     for table in ("listing_pages", "detail_pages", "search_pages", "company_pages"):
         os.remove(f"{early}/{table}.parquet")
         spark.read.parquet(f"{root}/{table}.parquet").filter(f"fetched_at <= timestamp_ntz '{SINCE}'").write.parquet(f"{early}/{table}.parquet")

@@ -12,6 +12,7 @@ from leadsmith.plans.parsed import parsed_table
 def test_a_second_run_parses_new_files_only(spark, data_dir, tmp_path):
     source, root, kept = os.path.join(data_dir, "sf0.001"), str(tmp_path / "root"), str(tmp_path / "parsed")
     shutil.copytree(source, root)
+    os.chmod(root, 0o755)
     pages = spark.read.parquet(f"{source}/listing_pages.parquet")
     os.remove(f"{root}/listing_pages.parquet")
     pages.filter("page_id % 3 = 0").write.parquet(f"{root}/listing_pages.parquet")
