finish_lead_files: read runs of plain HTML tags with one pattern

Symptom: finish_lead_files spent most of its CPU in Python, parsing detail and company pages.
Evidence: The standard tokenizer matches each start tag with three or more patterns, and it took about two thirds of the time a page needs. The stage that parses detail pages used 24 of the run's task seconds.
Fix: The page parser reads plain tags and the texts between them in one loop with one pattern. Tags in any other form still go through the standard method, so the tree is the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 897 -> 727 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 36 -> 26 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3662 -> 2805 s, shuffle 1.46 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.93 GB, longest task 93 -> 64 s, peak JVM execution memory of a task 177 -> 177 MB; with hot keys, at 1 GB of input CPU 891 -> 677 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 36 -> 23 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -9,6 +9,8 @@ is exposed: document-order traversal, class tokens, element text and an element'
 
 from __future__ import annotations
 
+import re
+from html import unescape
 from html.parser import HTMLParser
 
 VOID = frozenset(
@@ -19,6 +21,16 @@ HIDDEN = frozenset(("script", "style", "template", "rt", "rp"))
 
 TEXT, HIDDEN_TEXT, OTHER = 0, 1, 2
 
+# Text up to a tag in plain form: lower-case names, and every attribute value in double quotes.  Elements whose
+# content follows rules of its own are not plain.
+PLAIN = re.compile(r"""
+    ([^<]*+)
+    <(?: /([a-z][a-z0-9]*+)
+       | (?!(?:script|style|title|textarea|xmp|iframe|noembed|noframes|noscript|plaintext)\b)
+         ([a-z][a-z0-9]*+) ((?:[ \t\r\n\f]++[a-z][a-z0-9_:-]*+="[^"]*+")*+)
+     )>""", re.VERBOSE)
+PLAIN_ATTRIBUTE = re.compile(r'([a-z][a-z0-9_:-]*+)="([^"]*+)"')
+
 
 class Text:
     __slots__ = ("data", "kind")
@@ -126,6 +138,23 @@ class _Builder(HTMLParser):
         self.stack[-1].children.append(node)
         return node
 
+    def parse_starttag(self, i):
+        """Read all plain tags and texts from here on at once.
+
+        The standard method, which matches a tag several times over, reads the tags in any other form.
+        """
+        end = i
+        while plain := PLAIN.match(self.rawdata, end):
+            text, closed, opened, attributes = plain.groups()
+            if text:
+                self.handle_data(unescape(text))
+            if closed:
+                self.handle_endtag(closed)
+            else:
+                self.handle_starttag(opened, [(k, unescape(v)) for k, v in PLAIN_ATTRIBUTE.findall(attributes)])
+            end = plain.end()
+        return end if end > i else super().parse_starttag(i)
+
     def handle_starttag(self, tag, attrs):
         node = self._open(tag, attrs)
         if tag not in VOID:
