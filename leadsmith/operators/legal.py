finish_lead_files: look for digits first when scanning pages for identifiers

Symptom: Scanning detail pages for 14- and 9-digit identifiers took a large part of the JVM time of finish_lead_files.
Evidence: The patterns began with a look at the character before, so the regex engine did a Unicode class test at every position of every page, twice.
Fix: The patterns match the digits first and look behind only where they are found. They find the same identifiers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 897 -> 727 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 36 -> 26 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3662 -> 2805 s, shuffle 1.46 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.93 GB, longest task 93 -> 64 s, peak JVM execution memory of a task 177 -> 177 MB; with hot keys, at 1 GB of input CPU 891 -> 677 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 36 -> 23 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -9,9 +9,10 @@ from leadsmith.functions import ustrip
 from leadsmith.operators.parsing import parse_detail_pages
 from leadsmith.profile import LEGAL_FIELDS
 
-# Standalone runs of exactly 14 or 9 ASCII digits: no letter, digit or underscore on either side.
-TOKEN14 = r"(?<![\p{L}\p{N}_])[0-9]{14}(?![\p{L}\p{N}_])"
-TOKEN9 = r"(?<![\p{L}\p{N}_])[0-9]{9}(?![\p{L}\p{N}_])"
+# Standalone runs of exactly 14 or 9 ASCII digits: no letter, digit or underscore on either side.  The digits come
+# first, so that the character before them is looked up only where they stand, not everywhere in the page.
+TOKEN14 = r"[0-9]{14}(?<![\p{L}\p{N}_][0-9]{14})(?![\p{L}\p{N}_])"
+TOKEN9 = r"[0-9]{9}(?<![\p{L}\p{N}_][0-9]{9})(?![\p{L}\p{N}_])"
 
 
 def scan_identifiers(detail_pages: DataFrame) -> DataFrame:
