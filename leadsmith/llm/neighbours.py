op3_neighbours: select nearest axes and best vectors instead of sorting all

Symptom: The nearest-neighbour search spent nearly half of its CPU in Python.
Evidence: Each of the ten hash tables sorted all signed axes of every vector, though only queries need more than the first one. Each comparison of a block sorted all scores of a query to keep 21. The rotation added components in short steps through memory.
Fix: Vectors that ask nothing get their first axis by argmax. Of a block's scores only those that reach the last place are sorted, 64 queries at a time. The rotation adds the components of all vectors at once. Axes, candidates and scores are the same.
Effect: at 0.6 GB of input CPU 289 -> 248 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 3625 -> 1630 s, shuffle 12.32 -> 12.32 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 57 -> 17 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 0.6 GB of input CPU 283 -> 230 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 86 -> 86 MB.

@@ -17,22 +17,28 @@ from leadsmith.session import WorkTables
 
 TABLES, PROBES = 10, 10
 BLOCK_ROWS, BLOCK_QUERIES = 4096, 1024  # about so many of a cell are compared at once
+RANKED_QUERIES = 64  # so many queries of a block are ranked at once
 
 
 def pseudo_rotation(vectors: np.ndarray, table: int) -> np.ndarray:
     """The vectors turned by the table's rotation, padded with zeros to a power of two."""
     size = 1 << max(1, (vectors.shape[1] - 1).bit_length())
-    out = np.zeros((len(vectors), size))
-    out[:, : vectors.shape[1]] = vectors
+    out = np.zeros((size, len(vectors)))  # a row for each component, so that sums run along all vectors
+    out[: vectors.shape[1]] = vectors.T
     signs = np.random.default_rng([table, size]).choice([-1.0, 1.0], (3, size))
     for flip in signs:
-        out *= flip
+        out *= flip[:, None]
         half = 1
         while half < size:
-            pair = out.reshape(len(out), -1, 2, half)
-            out = np.stack([pair[:, :, 0] + pair[:, :, 1], pair[:, :, 0] - pair[:, :, 1]], axis=2).reshape(len(out), size)
+            pair = out.reshape(-1, 2, half, len(vectors))
+            out = np.stack([pair[:, 0] + pair[:, 1], pair[:, 0] - pair[:, 1]], axis=1).reshape(size, len(vectors))
             half *= 2
-    return out
+    return out.T
+
+
+def nearest_axis(turned: np.ndarray) -> np.ndarray:
+    """The nearest signed axis of each row."""
+    return np.concatenate([turned, -turned], axis=1).argmax(axis=1)
 
 
 def nearest_axes(turned: np.ndarray, count: int) -> np.ndarray:
@@ -50,11 +56,12 @@ def _filed(tables: int, probes: int):
                 part = batch.filter(pc.equal(sizes, dim))
                 vectors = part["v"].flatten().to_numpy().reshape(-1, dim)
                 ids, asks = part["id"].to_numpy(), part["asks"].to_numpy(zero_copy_only=False)
+                at = np.flatnonzero(asks)
                 for table in range(tables):
-                    axes = nearest_axes(pseudo_rotation(vectors, table), probes)
-                    at = np.flatnonzero(asks)
+                    turned = pseudo_rotation(vectors, table)
+                    axes = nearest_axes(turned[at], probes)
                     rows = np.concatenate([np.arange(len(ids)), np.repeat(at, axes.shape[1])])
-                    axis = np.concatenate([axes[:, 0], axes[at].ravel()])
+                    axis = np.concatenate([nearest_axis(turned), axes.ravel()])
                     query = np.arange(len(rows)) >= len(ids)
                     for k in range(0, len(rows), 10_000):
                         s = slice(k, k + 10_000)
@@ -84,6 +91,18 @@ def in_blocks(cells: DataFrame) -> DataFrame:
     return dealt.select(*cell, F.col("x").alias("block"), F.col("q").alias("query_block"), "query", "id", "v")
 
 
+def best_columns(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """The columns of the ``k`` largest scores of each row (all, if there are fewer), ties in order of ``ids``.
+
+    Only scores that reach the k-th largest of their row are sorted.
+    """
+    k = min(k, len(ids))
+    row, column = np.nonzero(scores >= np.partition(scores, -k, axis=1)[:, -k, None])
+    order = np.lexsort((ids[column], -scores[row, column], row))
+    place = np.arange(len(row)) - np.searchsorted(row, row)
+    return column[order][place < k].reshape(len(scores), k)
+
+
 def _ranked(k: int):
     """The best ``k`` vectors of a block for each of its queries."""
     def rank(cell: pa.Table) -> pa.Table:
@@ -93,7 +112,7 @@ def _ranked(k: int):
         dim = cell["dim"][0].as_py()
         x, q = (t["v"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(-1, dim) for t in (found, asked))
         scores, ids = q @ x.T, found["id"].to_numpy()
-        order = np.lexsort((np.broadcast_to(ids, scores.shape), -scores), axis=1)[:, :k]
+        order = np.concatenate([best_columns(scores[i: i + RANKED_QUERIES], ids, k) for i in range(0, len(scores), RANKED_QUERIES)])
         return pa.table({"q": np.repeat(asked["id"].to_numpy(), order.shape[1]), "id": ids[order].ravel(),
                          "score": np.take_along_axis(scores, order, axis=1).ravel()})
     return rank

@@ -227,6 +227,26 @@ def test_neighbours_reach_nine_tenths_of_the_true_ones(spark, work):
     assert (got.groupby("query_id").size() == 10).all() and set(got.query_id) == set(range(0, 1500, 20))
 
 
+def test_only_scores_that_reach_the_last_place_are_sorted(monkeypatch):
+    rng, sort, sorted_rows = np.random.default_rng(5), np.lexsort, []
+    monkeypatch.setattr(np, "lexsort", lambda keys, axis=-1: sorted_rows.append(np.size(keys[0])) or sort(keys, axis=axis))
+    for n, values in ((1, 3), (20, 3), (21, 2), (700, 4), (700, 10**6)):  # few values: many scores are equal
+        found, asked, ids = rng.integers(0, values, (n, 4)), rng.integers(0, values, (150, 4)), rng.permutation(n)
+        cell = pa.table({"dim": [4] * (n + 150), "query": [False] * n + [True] * 150, "id": [*ids, *range(150)],
+                         "v": pa.array([*found.tolist(), *asked.tolist()], pa.list_(pa.float32()))})
+        got = neighbours._ranked(21)(cell)
+        found, asked = (x.astype(np.float32).astype(float) for x in (found, asked))
+        scores = asked @ found.T
+        wanted = [(q, ids[i], s[i]) for q, s in enumerate(scores) for i in sort((ids, -s))[:21]]
+        assert [*zip(*(got[c].to_pylist() for c in ("q", "id", "score")), strict=True)] == wanted
+    assert sum(sorted_rows[-3:]) == 150 * 21
+
+
+def test_vectors_are_filed_under_their_first_nearest_axis():
+    turned = np.array([[1.0, -3.0, 2.0, 3.0], [0.0, 0.0, -0.0, 0.0], [-5.0, 5.0, 1.0, 5.0]])
+    assert neighbours.nearest_axis(turned).tolist() == neighbours.nearest_axes(turned, 1)[:, 0].tolist() == [3, 0, 1]
+
+
 def test_few_vectors_are_all_found(spark, work):
     vectors = np.random.default_rng(4).normal(size=(12, 16))
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
